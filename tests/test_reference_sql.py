@@ -1,0 +1,46 @@
+"""Every query with a reference SQL returns what DuckDB returns on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from showreel.plans import catalogs, runs, text
+from tests.oracle import assert_same
+
+CASES = [
+    (catalogs.top_shows_report, catalogs.TOP_SHOWS_REPORT_SQL),
+    (catalogs.conformed_catalog_report, catalogs.CONFORMED_CATALOG_SQL),
+    (catalogs.catalog_a_top_k, catalogs.CATALOG_A_TOP_K_SQL),
+    (catalogs.catalog_a_top_with_ties, catalogs.CATALOG_A_TOP_WITH_TIES_SQL),
+    (catalogs.catalog_a_copies, catalogs.CATALOG_A_COPIES_SQL),
+    (catalogs.catalog_b_sorted, catalogs.CATALOG_B_SORTED_SQL),
+    (catalogs.catalog_b_top_per_language, catalogs.CATALOG_B_TOP_PER_LANGUAGE_SQL),
+    (catalogs.relisted_shows, catalogs.RELISTED_SHOWS_SQL),
+    (catalogs.rating_quality_report, catalogs.RATING_QUALITY_REPORT_SQL),
+    (catalogs.catalog_b_preview, catalogs.CATALOG_B_PREVIEW_SQL),
+    (text.word_count, text.WORD_COUNT_SQL),
+    (text.word_count_nonempty, text.WORD_COUNT_NONEMPTY_SQL),
+    (text.word_count_per_file, text.WORD_COUNT_PER_FILE_SQL),
+    (text.line_token_counts, text.LINE_TOKEN_COUNTS_SQL),
+    (text.line_tokens, text.LINE_TOKENS_SQL),
+    (text.line_splits, text.LINE_SPLITS_SQL),
+    (text.token_row_count, text.TOKEN_ROW_COUNT_SQL),
+    (text.first_tokens, text.FIRST_TOKENS_SQL),
+    (text.word_frequencies, text.WORD_FREQUENCIES_SQL),
+    (text.most_frequent_words, text.MOST_FREQUENT_WORDS_SQL),
+    (text.distinct_word_count, text.DISTINCT_WORD_COUNT_SQL),
+    (text.longest_lines, text.LONGEST_LINES_SQL),
+    (runs.run_status_events, runs.RUN_STATUS_EVENTS_SQL),
+    (runs.task_state_latest, runs.TASK_STATE_LATEST_SQL),
+    (runs.run_outcome_counts, runs.RUN_OUTCOME_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, tables, query, sql):
+    assert_same(query(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_tables, query, sql):
+    assert_same(query(spark, odd_tables), odd_tables, sql)

@@ -9,14 +9,14 @@ rows.  Reports conform every feed to ``(show_name, imdb_rating, source)``.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showreel.functions.names import column
 from showreel.functions.scores import DECIMAL_PATTERN, nan_to_null, parse_decimal
-from showreel.operators.conform import union_all
+from showreel.operators.conform import project, tag_source, union_all
 from showreel.operators.ranking import (
     check_count,
     limit_rows,
@@ -55,6 +55,10 @@ class SourceSpec:
         """The first ``k`` rows (default: the spec's ``k``) in this feed's order."""
         return top_k(df, self.order(), self.k if k is None else k)
 
+    def parsed(self) -> SourceSpec:
+        """The same feed once its score column already holds the parsed double."""
+        return replace(self, parse_score=nan_to_null)
+
     def conformed(self, df: DataFrame) -> DataFrame:
         """Rows as ``(show_name, imdb_rating, source)``, names exactly as stored."""
         return df.select(
@@ -240,6 +244,24 @@ def catalog_b_preview(spark: SparkSession, tables: str, n: int = 20, width: int
     return preview(df, n=n, width=width, order=[F.col("sno").asc()])
 
 
+def catalog_a_renamed(spark: SparkSession, tables: str) -> DataFrame:
+    """The first catalog projected to ``show_name, imdb_rating`` with SQL expressions."""
+    return project(
+        read_table(spark, tables, "catalog_a"), ["Titles AS show_name", "IMDB_Rating AS imdb_rating"]
+    )
+
+
+def catalog_a_tagged(spark: SparkSession, tables: str) -> DataFrame:
+    """The first catalog with a ``source`` column naming it."""
+    return tag_source(read_table(spark, tables, "catalog_a"), CATALOG_A.label)
+
+
+def catalog_a_with_top(spark: SparkSession, tables: str) -> DataFrame:
+    """The first catalog followed by its own top 10: overlapping rows are kept twice."""
+    df = read_table(spark, tables, "catalog_a")
+    return union_all(df, CATALOG_A.top(df))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables registered as views under their names.  Tests
 # compare the queries above with these.
@@ -354,3 +376,11 @@ SELECT sno,
          AS age_rating
 FROM catalog_b ORDER BY sno LIMIT 20
 """
+
+CATALOG_A_RENAMED_SQL = 'SELECT "Titles" AS show_name, "IMDB_Rating" AS imdb_rating FROM catalog_a'
+
+CATALOG_A_TAGGED_SQL = "SELECT *, 'Netflix' AS source FROM catalog_a"
+
+CATALOG_A_WITH_TOP_SQL = f"""
+SELECT * FROM catalog_a UNION ALL SELECT * FROM ({TOP_A_SQL} LIMIT 10)
+"""

@@ -45,15 +45,23 @@ class SourceSpec:
         """The parsed score: a double, null when missing or unusable."""
         return self.parse_score(column(self.score_col))
 
-    def order(self) -> list[Column]:
-        """Score descending with nulls last, then each tie-break ascending, nulls last."""
-        return [self.score().desc_nulls_last()] + [
-            column(c).asc_nulls_last() for c in self.tiebreak
-        ]
+    def order(self, score: Column | None = None) -> list[Column]:
+        """Score descending with nulls last, then each tie-break ascending, nulls last.
+
+        Pass ``score`` to order by an already computed score column.
+        """
+        key = self.score() if score is None else score
+        return [key.desc_nulls_last()] + [column(c).asc_nulls_last() for c in self.tiebreak]
 
     def top(self, df: DataFrame, k: int | None = None) -> DataFrame:
-        """The first ``k`` rows (default: the spec's ``k``) in this feed's order."""
-        return top_k(df, self.order(), self.k if k is None else k)
+        """The first ``k`` rows (default: the spec's ``k``) in this feed's order.
+
+        The score is computed once per row in a projection under the top-k, so
+        the ordering compares a plain column instead of re-parsing text.
+        """
+        scored = df.withColumn("__score", self.score())
+        best = top_k(scored, self.order(F.col("__score")), self.k if k is None else k)
+        return best.drop("__score")
 
     def parsed(self) -> SourceSpec:
         """The same feed once its score column already holds the parsed double."""
@@ -158,7 +166,7 @@ def catalog_a_copies(spark: SparkSession, tables: str) -> DataFrame:
 def catalog_b_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """The whole second catalog in rating order, with the parsed score and a 1-based rank."""
     df = read_table(spark, tables, "catalog_b").withColumn("score", CATALOG_B.score())
-    return number_rows(df, CATALOG_B.order(), "rank")
+    return number_rows(df, CATALOG_B.order(F.col("score")), "rank")
 
 
 def catalog_b_top_per_language(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
@@ -167,7 +175,7 @@ def catalog_b_top_per_language(spark: SparkSession, tables: str, k: int = 3) ->
     The language key is trimmed and lower-cased; blank or null languages are
     left out.  Ties break on the serial number.
     """
-    df = read_table(spark, tables, "catalog_b")
+    df = read_table(spark, tables, "catalog_b").where(F.col("language").isNotNull())
     keyed = df.select(
         F.lower(F.trim(F.col("language"))).alias("language"),
         "sno",
@@ -187,7 +195,7 @@ def relisted_shows(spark: SparkSession, tables: str) -> DataFrame:
     The name key is the show name with surrounding spaces removed, lower-cased;
     blank and null names are left out.
     """
-    df = read_table(spark, tables, "catalog_b")
+    df = read_table(spark, tables, "catalog_b").where(F.col("show_name").isNotNull())
     keyed = df.select(F.lower(F.trim(F.col("show_name"))).alias("name_key"), "sno").where(
         F.col("name_key").isNotNull() & (F.col("name_key") != "")
     )

@@ -95,28 +95,34 @@ def frequent_words(
     support: float = 0.001,
     floor: float = 0.0005,
     max_items: int = 1_000_000,
+    buckets: int = 32,
 ) -> DataFrame:
     """Words occurring at least ``support`` times the number of word occurrences.
 
-    One pass with a frequent-items sketch (``approx_top_k``): each task keeps at
-    most ``max_items`` counters, the sketches merge, and every estimate is
-    within about ``3.5 / max_items`` of the total word count.  Words estimated at
-    or above the midpoint of ``floor`` and ``support`` are reported, so every word
-    at ``support`` is found and none below ``floor`` is.  Result: ``token,
-    est_count``.
+    One pass with frequent-items sketches (``approx_top_k``).  Words are hashed
+    into ``buckets``; each bucket's sketch sees a disjoint set of words, so the
+    sketches merge in parallel, one reducer per bucket, instead of every task's
+    sketch meeting in one.  A sketch tracking ``max_items`` counters estimates
+    each count within about ``3.5 / max_items`` of its bucket's word total (at
+    most the whole total).  Words estimated at or above the midpoint of
+    ``floor`` and ``support`` are reported, so every word at ``support`` is found
+    and none below ``floor`` is.  Result: ``token, est_count``.
     """
     if not 0 < floor < support <= 1:
         raise ValueError("need 0 < floor < support <= 1")
     k = int(1 / floor) + 1
     cut = (floor + support) / 2
     tokens = explode_words(df, value)
-    summary = tokens.agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.expr(f"approx_top_k(token, {k}, {int(max_items)})").alias("items"),
+    per_bucket = tokens.groupBy(F.pmod(F.xxhash64("token"), F.lit(buckets)).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(token, {k}, {int(max_items)})").alias("_items"),
     )
-    items = summary.select("n_total", F.explode("items").alias("it"))
-    return items.where(F.col("it.count") >= F.col("n_total") * cut).select(
-        F.col("it.item").alias("token"), F.col("it.count").cast("double").alias("est_count")
+    # One row per bucket: the word total is a sum over at most ``buckets`` rows.
+    total = F.sum("_n").over(Window.partitionBy())
+    with_total = per_bucket.withColumn("_total", total)
+    items = with_total.select("_total", F.explode("_items").alias("_it"))
+    return items.where(F.col("_it.count") >= F.col("_total") * cut).select(
+        F.col("_it.item").alias("token"), F.col("_it.count").cast("double").alias("est_count")
     )
 
 

@@ -113,9 +113,12 @@ def start_top_rows(
     spark = rows.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch
-        if has_version_before(spark, state_path, batch_id):
-            candidates = batch.unionByName(latest(spark, state_path, before=batch_id))
+        # Micro-batch ids are consecutive, so the previous top rows are normally
+        # the previous batch's version; a full look-up covers the first batch.
+        previous = read_if_exists(spark, f"{state_path.rstrip('/')}/v={batch_id - 1}")
+        if previous is None and has_version_before(spark, state_path, batch_id):
+            previous = latest(spark, state_path, before=batch_id)
+        candidates = batch if previous is None else batch.unionByName(previous)
         publish(spec.top(candidates), state_path, batch_id)
 
     return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
@@ -157,43 +160,42 @@ def start_status_events(
 STATE_COLUMNS = ("dag_id", "task_id", "logical_ts", "run_id", "try_number", "state", "logged_at")
 
 
-def state_bucket(buckets: int) -> F.Column:
-    """Bucket of a task instance in the state table."""
-    return F.pmod(F.xxhash64(*INSTANCE_KEY), F.lit(buckets)).cast("int")
-
-
 def start_state_upsert(
-    runs: DataFrame, table_path: str, checkpoint: str, buckets: int = 64,
-    trigger: dict | None = None,
+    runs: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge arriving task-run records into a table holding each instance's latest record.
 
-    The table is partitioned into ``buckets`` by instance.  A micro-batch reads
-    only the buckets its records touch, keeps the latest record per instance
-    over old and new rows together, and overwrites just those buckets (dynamic
-    partition overwrite).  "Latest" is a maximum, so merging a replayed batch
-    again changes nothing and arrival order never matters.
+    The table is partitioned by the calendar day of ``logical_ts``.  A log
+    arrives roughly in time order, so a micro-batch touches the newest days and
+    the days of its late records only: it reads those partitions, keeps the
+    latest record per instance over old and new rows together, and overwrites
+    just those partitions (dynamic partition overwrite).  "Latest" is a
+    maximum, so merging a replayed batch again changes nothing and arrival
+    order never matters.
     """
     spark = runs.sparkSession
     cols = list(STATE_COLUMNS)
+    day = F.to_date("logical_ts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*cols).withColumn("bucket", state_bucket(buckets))
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        new = batch.select(*cols).withColumn("logical_date", day)
+        # Distinct days of one batch: bounded by the calendar span it covers.
+        touched = [r.logical_date for r in new.select("logical_date").distinct().collect()]
         if not touched:
             return
         current = read_if_exists(spark, table_path)
         rows = new
         if current is not None:
-            rows = new.unionByName(current.where(F.col("bucket").isin(touched)).select(*cols, "bucket"))
-        merged = latest_states(rows).withColumn("bucket", state_bucket(buckets))
-        # Cut the lineage to the buckets about to be replaced.
+            old = current.where(F.col("logical_date").isin(touched)).select(*cols, "logical_date")
+            rows = new.unionByName(old)
+        merged = latest_states(rows).withColumn("logical_date", day)
+        # Cut the lineage to the partitions about to be replaced.
         merged = merged.checkpoint(eager=True)
         (
-            merged.select(*cols, "bucket")
+            merged.select(*cols, "logical_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("logical_date")
             .parquet(table_path)
         )
 
@@ -205,7 +207,7 @@ def state_table(spark: SparkSession, table_path: str) -> DataFrame:
     found = read_if_exists(spark, table_path)
     if found is None:
         return spark.createDataFrame(
-            [], "dag_id string, task_id string, logical_ts timestamp, run_id bigint, "
-            "try_number int, state string, logged_at timestamp"
+            [], "dag_id string, task_id string, logical_ts timestamp_ntz, run_id bigint, "
+            "try_number int, state string, logged_at timestamp_ntz"
         )
     return found.select(*STATE_COLUMNS)

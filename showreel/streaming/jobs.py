@@ -165,37 +165,37 @@ def start_state_upsert(
 ) -> StreamingQuery:
     """Merge arriving task-run records into a table holding each instance's latest record.
 
-    The table is partitioned by the calendar day of ``logical_ts``.  A log
-    arrives roughly in time order, so a micro-batch touches the newest days and
-    the days of its late records only: it reads those partitions, keeps the
-    latest record per instance over old and new rows together, and overwrites
-    just those partitions (dynamic partition overwrite).  "Latest" is a
+    The table is partitioned by the calendar month of ``logical_ts``.  A log
+    arrives roughly in time order, so a micro-batch touches the newest months
+    and the months of its late records only: it reads those partitions, keeps
+    the latest record per instance over old and new rows together, and
+    overwrites just those partitions (dynamic partition overwrite).  "Latest" is a
     maximum, so merging a replayed batch again changes nothing and arrival
     order never matters.
     """
     spark = runs.sparkSession
     cols = list(STATE_COLUMNS)
-    day = F.to_date("logical_ts")
+    month = F.date_format("logical_ts", "yyyy-MM")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*cols).withColumn("logical_date", day)
-        # Distinct days of one batch: bounded by the calendar span it covers.
-        touched = [r.logical_date for r in new.select("logical_date").distinct().collect()]
+        new = batch.select(*cols).withColumn("logical_month", month)
+        # Distinct months of one batch: bounded by the calendar span it covers.
+        touched = [r.logical_month for r in new.select("logical_month").distinct().collect()]
         if not touched:
             return
         current = read_if_exists(spark, table_path)
         rows = new
         if current is not None:
-            old = current.where(F.col("logical_date").isin(touched)).select(*cols, "logical_date")
+            old = current.where(F.col("logical_month").isin(touched)).select(*cols, "logical_month")
             rows = new.unionByName(old)
-        merged = latest_states(rows).withColumn("logical_date", day)
+        merged = latest_states(rows).withColumn("logical_month", month)
         # Cut the lineage to the partitions about to be replaced.
         merged = merged.checkpoint(eager=True)
         (
-            merged.select(*cols, "logical_date")
+            merged.select(*cols, "logical_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("logical_date")
+            .partitionBy("logical_month")
             .parquet(table_path)
         )
 

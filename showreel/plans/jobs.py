@@ -37,7 +37,7 @@ class Stage:
     """A written extract: where it is, its schema, and the spec of its rows."""
 
     path: str
-    schema: StructType
+    schema: StructType | str
     spec: SourceSpec
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showreel.functions.tokens import n_tokens
 from showreel.operators.conform import union_all
-from showreel.operators.runs import INSTANCE_KEY, emitting, latest_states, to_events
+from showreel.operators.runs import emitting, latest_states, to_events
 from showreel.plans.catalogs import SourceSpec
 from showreel.sources.feeds import FeedLayout, validate_lines
 from showreel.sources.lines import number_lines, scan_text

@@ -160,18 +160,30 @@ def start_status_events(
 STATE_COLUMNS = ("dag_id", "task_id", "logical_ts", "run_id", "try_number", "state", "logged_at")
 
 
+def latest_month_versions(table: DataFrame) -> DataFrame:
+    """Rows of the newest version of every month partition of a state table.
+
+    The per-month maxima are one row per month (bounded by the calendar span),
+    so they are broadcast, and the join on partition columns lets Spark skip
+    the files of older versions.
+    """
+    newest = table.groupBy("logical_month").agg(F.max("v").alias("v"))
+    return table.join(F.broadcast(newest), ["logical_month", "v"])
+
+
 def start_state_upsert(
     runs: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge arriving task-run records into a table holding each instance's latest record.
 
-    The table is partitioned by the calendar month of ``logical_ts``.  A log
-    arrives roughly in time order, so a micro-batch touches the newest months
-    and the months of its late records only: it reads those partitions, keeps
-    the latest record per instance over old and new rows together, and
-    overwrites just those partitions (dynamic partition overwrite).  "Latest" is a
-    maximum, so merging a replayed batch again changes nothing and arrival
-    order never matters.
+    The table is partitioned by the calendar month of ``logical_ts`` and by
+    version.  A log arrives roughly in time order, so a micro-batch touches the
+    newest months and the months of its late records only: it reads the newest
+    version of those months, keeps the latest record per instance over old and
+    new rows together, and writes them as version ``batch id`` of those months.
+    Older versions are never modified, so a failed batch leaves the table as it
+    was and its replay writes the same version again.  "Latest" is a maximum,
+    so arrival order never matters.
     """
     spark = runs.sparkSession
     cols = list(STATE_COLUMNS)
@@ -183,19 +195,17 @@ def start_state_upsert(
         touched = [r.logical_month for r in new.select("logical_month").distinct().collect()]
         if not touched:
             return
-        current = read_if_exists(spark, table_path)
         rows = new
+        current = read_if_exists(spark, table_path)
         if current is not None:
-            old = current.where(F.col("logical_month").isin(touched)).select(*cols, "logical_month")
-            rows = new.unionByName(old)
+            current = current.where(F.col("logical_month").isin(touched) & (F.col("v") < batch_id))
+            rows = new.unionByName(latest_month_versions(current).select(*cols, "logical_month"))
         merged = latest_states(rows).withColumn("logical_month", month)
-        # Cut the lineage to the partitions about to be replaced.
-        merged = merged.checkpoint(eager=True)
         (
-            merged.select(*cols, "logical_month")
+            merged.select(*cols, "logical_month", F.lit(batch_id).alias("v"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("logical_month")
+            .partitionBy("logical_month", "v")
             .parquet(table_path)
         )
 
@@ -203,11 +213,11 @@ def start_state_upsert(
 
 
 def state_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged task-instance state table."""
+    """The merged task-instance state table: the newest version of every month."""
     found = read_if_exists(spark, table_path)
     if found is None:
         return spark.createDataFrame(
             [], "dag_id string, task_id string, logical_ts timestamp_ntz, run_id bigint, "
             "try_number int, state string, logged_at timestamp_ntz"
         )
-    return found.select(*STATE_COLUMNS)
+    return latest_month_versions(found).select(*STATE_COLUMNS)

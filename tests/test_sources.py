@@ -137,3 +137,12 @@ def test_unify_fails_on_missing_stage_and_keeps_old_report(spark, scratch_dir):
     with pytest.raises(Exception):
         unify(spark, [stage, missing], report)
     assert read_report_csv(spark, report, "show_name string, imdb_rating double, source string").count() == 1
+
+
+def test_file_names_with_spaces_plus_and_percent(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "meta data")
+    write(f"{root}/feeds/a/f +%1.csv", "h\nx\n")
+    rows = read_numbered_lines(spark, root, "feeds/a").select("file_name", "line_no").collect()
+    assert sorted(tuple(r) for r in rows) == [("feeds/a/f +%1.csv", 1), ("feeds/a/f +%1.csv", 2)]
+    uri_rows = read_numbered_lines(spark, "file://" + root + "/", "feeds/a").collect()
+    assert {r.file_name for r in uri_rows} == {"feeds/a/f +%1.csv"}

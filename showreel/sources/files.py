@@ -66,6 +66,7 @@ def read_csv(
     schema: StructType | str | None = None,
     null_value: str | None = None,
     glob: str | None = "*.csv",
+    multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read CSV files with a header row.
@@ -73,12 +74,14 @@ def read_csv(
     Without a schema the types are inferred (one extra pass over the data).
     With one, the header must name the schema's columns (``enforceSchema`` off),
     so a feed with reordered columns fails instead of loading shifted values.
+    ``multi_line`` allows quoted values holding line breaks, at the price of
+    reading each file whole in one task instead of in blocks.
     """
     reader = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -94,8 +97,8 @@ def read_csv(
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a report written by ``write_csv``."""
-    return read_csv(spark, path, schema=schema, null_value=CSV_NULL)
+    """Read back a report written by ``write_csv``; values may hold line breaks."""
+    return read_csv(spark, path, schema=schema, null_value=CSV_NULL, multi_line=True)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

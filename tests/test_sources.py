@@ -146,3 +146,17 @@ def test_file_names_with_spaces_plus_and_percent(spark, scratch_dir):
     assert sorted(tuple(r) for r in rows) == [("feeds/a/f +%1.csv", 1), ("feeds/a/f +%1.csv", 2)]
     uri_rows = read_numbered_lines(spark, "file://" + root + "/", "feeds/a").collect()
     assert {r.file_name for r in uri_rows} == {"feeds/a/f +%1.csv"}
+
+
+def test_staged_rerun_replaces_stages_and_report(spark, scratch_dir):
+    from showreel.plans.jobs import staged_report
+
+    schema = "Titles string, Year int, Rating string, IMDB_Rating double, Netflix int"
+    first = spark.createDataFrame([("old", 2000, "7+", 9.0, 1)], schema)
+    second = spark.createDataFrame([("new", 2001, "7+", 8.0, 0), ("new2", 2002, "7+", None, 1)], schema)
+    work = f"{scratch_dir}/work"
+    assert [r.show_name for r in staged_report(spark, [(first, CATALOG_A)], work).collect()] == ["old"]
+    again = staged_report(spark, [(second, CATALOG_A)], work)
+    assert sorted(tuple(r) for r in again.collect()) == [
+        ("new", 8.0, "Netflix"), ("new2", None, "Netflix")
+    ]

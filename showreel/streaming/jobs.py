@@ -69,6 +69,8 @@ def start_feed_load(
 ) -> StreamingQuery:
     """Validate and load the layout's ``.csv`` files as they land under ``root``.
 
+    The layout's folder under ``root`` must exist when the query starts.
+
     The file source hands every new file to exactly one micro-batch, whole.
     Each batch numbers its lines, judges each file by its own header and
     writes valid rows and quarantined lines under ``batch=<id>``; a replayed

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from showreel.functions.names import column
 from showreel.functions.scores import DECIMAL_PATTERN, nan_to_null, parse_decimal
 from showreel.operators.conform import project, tag_source, union_all
+from showreel.operators.inspection import preview
 from showreel.operators.ranking import (
     check_count,
     limit_rows,
@@ -246,8 +247,6 @@ def rating_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalog_b_preview(spark: SparkSession, tables: str, n: int = 20, width: int = 20) -> DataFrame:
     """The ``n`` listings with the smallest serial numbers, long text cut as a console would."""
-    from showreel.operators.inspection import preview
-
     df = read_table(spark, tables, "catalog_b")
     return preview(df, n=n, width=width, order=[F.col("sno").asc()])
 
@@ -270,7 +269,7 @@ def catalog_a_with_top(spark: SparkSession, tables: str) -> DataFrame:
     return union_all(df, CATALOG_A.top(df))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB SQL over the tables registered as views under their names.  Tests
 # compare the queries above with these.
 

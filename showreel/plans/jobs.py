@@ -149,7 +149,7 @@ def csv_report_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB SQL over the tables registered as views under their names.
 
 EXTRACT_TOP_A_SQL = TOP_A_SQL + " LIMIT 10"

@@ -26,7 +26,7 @@ def run_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
     return daily_outcomes(read_table(spark, tables, "task_runs"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 
 RUN_STATUS_EVENTS_SQL = """
 SELECT DISTINCT run_id,

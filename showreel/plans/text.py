@@ -113,7 +113,7 @@ def longest_lines(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return ranked.select("rank", "line_id", "file_name", "line_no", "n_tokens")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB SQL over the tables registered as views under their names.
 
 _TOKENS_SQL = """

@@ -39,7 +39,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
-    """The sf0.01 table set, where every reference SQL is checked."""
+    """The sf0.01 table set, where every DuckDB SQL is checked."""
     return os.path.join(data_root, "sf0.01")
 
 

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL returns what DuckDB returns on the same tables."""
+"""Every query with DuckDB SQL returns what DuckDB returns on the same tables."""
 
 from __future__ import annotations
 
@@ -37,12 +37,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, tables, query, sql):
+def test_matches_duckdb_sql(spark, tables, query, sql):
     assert_same(query(spark, tables), tables, sql)
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, query, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_tables, query, sql):
     assert_same(query(spark, odd_tables), odd_tables, sql)
 
 
@@ -59,6 +59,6 @@ JOB_CASES = [
 
 @pytest.mark.parametrize("query, sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
-def test_jobs_match_reference_sql(request, spark, query, sql, which):
+def test_jobs_match_duckdb_sql(request, spark, query, sql, which):
     folder = request.getfixturevalue(which)
     assert_same(query(spark, folder), folder, sql)

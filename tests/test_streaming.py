@@ -98,3 +98,54 @@ def test_feed_load_stream_loads_each_file_once(spark, scratch_dir):
         "expected 5 fields, found 1": 1, "wrong header": 2
     }
     assert spark.read.parquet(bad).where(F.col("file_name").endswith("wrong.csv")).count() == 2
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Make the stream replay its last batch, as after a crash before the commit.
+
+    Removes only the newest commit marker (and its checksum) of a checkpoint
+    this test created.
+    """
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_change_nothing(spark, scratch_dir):
+    runs_in, lines_in, rows_in = (os.path.join(scratch_dir, d) for d in ("runs", "lines", "rows"))
+    state_table, total, top = (os.path.join(scratch_dir, d) for d in ("table", "total", "top"))
+    ck = {name: os.path.join(scratch_dir, f"ck_{name}") for name in ("state", "total", "top")}
+    schema_b = ("sno bigint, show_name string, release_year int, seasons int, language string, "
+                "genre string, imdb_score string, age_rating string")
+
+    def run_all():
+        jobs.start_state_upsert(spark.readStream.schema(RUNS).parquet(runs_in), state_table,
+                                ck["state"]).awaitTermination()
+        jobs.start_word_total(spark.readStream.schema("value string").parquet(lines_in),
+                              ck["total"], total).awaitTermination()
+        jobs.start_top_rows(spark.readStream.schema(schema_b).parquet(rows_in), CATALOG_B, top,
+                            ck["top"]).awaitTermination()
+
+    later = T0 + dt.timedelta(hours=1)
+    waves = [
+        ([(1, "d", "t", T0, 1, "running", T0)], [("a b",)],
+         [(i, f"s{i}", 2000, 1, "en", "g", "5", "7+") for i in range(20)]),
+        ([(2, "d", "t", T0, 1, "success", later)], [("c d e",)],
+         [(100, "best", 2000, 1, "en", "g", "9", "7+")]),
+    ]
+    for runs_rows, lines_rows, catalog_rows in waves:
+        land(spark, runs_rows, RUNS, runs_in)
+        land(spark, lines_rows, "value string", lines_in)
+        land(spark, catalog_rows, schema_b, rows_in)
+        run_all()
+    for checkpoint in ck.values():
+        forget_last_commit(checkpoint)
+    run_all()
+
+    assert [(r.run_id, r.state) for r in jobs.state_table(spark, state_table).collect()] == [(2, "success")]
+    assert jobs.word_total(spark, total).first().total_words == 2 + 3
+    report = jobs.current_report(spark, [(top, CATALOG_B)])
+    assert report.count() == 15
+    assert report.where(F.col("show_name") == "best").count() == 1

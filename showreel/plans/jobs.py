@@ -63,6 +63,9 @@ def unify(spark: SparkSession, stages: Sequence[Stage], report_path: str) -> Dat
     Every stage is resolved before the report folder is touched, so a missing
     stage fails the job with the earlier report still in place.
     """
+    for s in stages:
+        if s.path.rstrip("/") == report_path.rstrip("/"):
+            raise ValueError(f"report path {report_path} is also a stage being read")
     # Reading a stage resolves its folder at once, so a missing one raises here.
     frames = [(read_stage(spark, s), s.spec.parsed()) for s in stages]
     report = conformed_catalog(frames)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from showreel.plans import catalogs, jobs, runs, text
+from showreel.plans import catalogs, feeds, jobs, runs, text
 from tests.oracle import assert_same
 
 CASES = [
@@ -33,6 +33,7 @@ CASES = [
     (runs.run_status_events, runs.RUN_STATUS_EVENTS_SQL),
     (runs.task_state_latest, runs.TASK_STATE_LATEST_SQL),
     (runs.run_outcome_counts, runs.RUN_OUTCOME_COUNTS_SQL),
+    (feeds.feed_header_check, feeds.FEED_HEADER_CHECK_SQL),
 ]
 
 

@@ -15,6 +15,8 @@ SCHEMA = (
 )
 T0 = dt.datetime(2025, 1, 1, 6, 0, 0)
 
+# Every task-run record below is made up for the tests.
+
 
 def rec(run_id, state, try_number=1, minute=0, dag="d", task="t", ts=T0):
     return (run_id, dag, task, ts, try_number, state, T0 + dt.timedelta(minutes=minute))

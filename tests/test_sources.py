@@ -73,6 +73,7 @@ def test_numbered_lines_across_many_blocks(spark, scratch_dir):
     assert [r for r in rows if r[0] != "big.txt"] == [("small.txt", 1, "only")]
 
 
+# A made-up feed file for the test, with deliberately broken lines.
 FEED_A = (
     "Titles,Year,Rating,IMDB_Rating,Netflix\r\n"
     "Plain,2001,7+,8.5,1\r\n"
@@ -160,3 +161,12 @@ def test_staged_rerun_replaces_stages_and_report(spark, scratch_dir):
     assert sorted(tuple(r) for r in again.collect()) == [
         ("new", 8.0, "Netflix"), ("new2", None, "Netflix")
     ]
+
+
+def test_report_path_must_not_be_a_stage(spark, scratch_dir):
+    schema = "Titles string, Year int, Rating string, IMDB_Rating double, Netflix int"
+    df = spark.createDataFrame([("t", 2000, "7+", 9.0, 1)], schema)
+    stage = extract_top(df, CATALOG_A, f"{scratch_dir}/stage")
+    with pytest.raises(ValueError):
+        unify(spark, [stage], f"{scratch_dir}/stage/")
+    assert read_stage(spark, stage).count() == 1

@@ -17,6 +17,8 @@ RUNS = (
 )
 T0 = dt.datetime(2025, 3, 1)
 
+# Records, lines, listings and feed files below are made up for the tests.
+
 
 def land(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from showreel.operators.conform import conform
+from showreel.operators.inspection import describe_schema
 from showreel.plans.tables import read_table
 from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, header_mismatches
+from showreel.sources.files import read_csv
+
+# Plain names for the second layout's spaced and dotted header names.
+FEED_B_PLAIN_NAMES = {
+    "serial_no": "S.no.",
+    "show_name": "Name of the show",
+    "imdb_rating": "IMDb rating",
+}
 
 
 def feed_header_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -13,6 +24,31 @@ def feed_header_check(spark: SparkSession, tables: str) -> DataFrame:
     return header_mismatches(read_table(spark, tables, "feed_lines"))
 
 
+def scan_feed(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The ``.csv`` files under ``root/folder`` read with header names and inferred types."""
+    return read_csv(spark, f"{root.rstrip('/')}/{folder}", recursiveFileLookup="true")
+
+
+def feed_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Names and types that a header-and-inference read finds in each layout's files.
+
+    Inference is one pass over each feed; only the schemas become rows:
+    ``layout, ordinal, name, type, nullable``.
+    """
+    reports = [
+        describe_schema(scan_feed(spark, root, layout.folder)).select(
+            F.lit(layout.name).alias("layout"), "*"
+        )
+        for layout in (LAYOUT_A, LAYOUT_B)
+    ]
+    return reports[0].unionByName(reports[1])
+
+
+def feed_b_plain_names(df: DataFrame) -> DataFrame:
+    """The second layout's serial, name and score under plain names, values as read."""
+    return conform(df, FEED_B_PLAIN_NAMES, {name: "string" for name in FEED_B_PLAIN_NAMES})
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 FEED_HEADER_CHECK_SQL = f"""

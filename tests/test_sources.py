@@ -170,3 +170,13 @@ def test_report_path_must_not_be_a_stage(spark, scratch_dir):
     with pytest.raises(ValueError):
         unify(spark, [stage], f"{scratch_dir}/stage/")
     assert read_stage(spark, stage).count() == 1
+
+
+def test_text_lines_keep_blank_lines_and_drop_line_ends(spark, scratch_dir):
+    from showreel.sources.lines import read_text_lines
+
+    write(f"{scratch_dir}/txt/a.txt", "x y\r\n\r\n  \r\nlast\r\n")
+    write(f"{scratch_dir}/txt/sub/b.txt", "one\n\t\n")
+    rows = sorted(tuple(r) for r in read_text_lines(spark, f"{scratch_dir}/txt").collect())
+    assert rows == [("a.txt", 1, "x y"), ("a.txt", 2, ""), ("a.txt", 3, "  "), ("a.txt", 4, "last"),
+                    ("sub/b.txt", 1, "one"), ("sub/b.txt", 2, "\t")]

@@ -180,3 +180,27 @@ def test_text_lines_keep_blank_lines_and_drop_line_ends(spark, scratch_dir):
     rows = sorted(tuple(r) for r in read_text_lines(spark, f"{scratch_dir}/txt").collect())
     assert rows == [("a.txt", 1, "x y"), ("a.txt", 2, ""), ("a.txt", 3, "  "), ("a.txt", 4, "last"),
                     ("sub/b.txt", 1, "one"), ("sub/b.txt", 2, "\t")]
+
+
+def test_unify_with_an_empty_stage_and_an_unrated_stage(spark, scratch_dir):
+    schema = "Titles string, Year int, Rating string, IMDB_Rating double, Netflix int"
+    rows = spark.createDataFrame([("t", 2000, "7+", None, 1), ("u", 2001, "7+", float("nan"), 0)], schema)
+    empty = extract_top(rows, CATALOG_A, f"{scratch_dir}/empty", k=0)
+    unrated = extract_top(rows, CATALOG_A, f"{scratch_dir}/unrated")
+    report = unify(spark, [empty, unrated], f"{scratch_dir}/report")
+    assert report.columns == ["show_name", "imdb_rating", "source"]
+    assert sorted(tuple(r) for r in report.collect()) == [("t", None, "Netflix"), ("u", None, "Netflix")]
+
+
+def test_first_tokens_do_not_depend_on_line_order(spark, scratch_dir):
+    from showreel.plans.text import first_tokens
+
+    rows = [(i, f"f{i % 3}.txt", i, f"w{i} x{i}") for i in range(40)]
+    folder = f"{scratch_dir}/tables"
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, value string")
+    df.orderBy(F.rand(7)).repartition(5).write.parquet(f"{folder}/corpus_lines.parquet")
+    got = [(r.file_name, r.line_no, r.pos, r.token) for r in first_tokens(spark, folder).collect()]
+    want = sorted(
+        [(f, n, p, t) for _, f, n, v in rows for p, t in enumerate(v.split(" "))]
+    )[:10]
+    assert got == want

@@ -109,8 +109,13 @@ def report_from_feeds(spark: SparkSession, root: str, work_dir: str) -> DataFram
     stages = []
     for layout, spec in ((LAYOUT_A, FEED_A), (LAYOUT_B, FEED_B)):
         load = load_feed(spark, root, layout)
-        write_json(load.quarantine, f"{work_dir}/quarantine/{layout.name}")
-        stages.append(extract_top(load.valid, spec, f"{work_dir}/stage_{layout.name}"))
+        # Quarantine and extract both come from one read and validation of the files.
+        load.checked.persist()
+        try:
+            write_json(load.quarantine, f"{work_dir}/quarantine/{layout.name}")
+            stages.append(extract_top(load.valid, spec, f"{work_dir}/stage_{layout.name}"))
+        finally:
+            load.checked.unpersist()
     return unify(spark, stages, f"{work_dir}/report")
 
 

@@ -80,8 +80,13 @@ def start_feed_load(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load = validate_lines(number_lines(batch, root), layout)
-        load.valid.write.mode("overwrite").parquet(f"{valid_path}/batch={batch_id}")
-        load.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        # Two outputs from one batch: read and validate its files once.
+        load.checked.persist()
+        try:
+            load.valid.write.mode("overwrite").parquet(f"{valid_path}/batch={batch_id}")
+            load.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            load.checked.unpersist()
 
     reader_writer = tagged.writeStream.foreachBatch(load_batch)
     if files_per_batch:

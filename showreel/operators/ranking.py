@@ -78,7 +78,9 @@ def top_k_per_group(
 
     A ``row_number`` filter, which Spark plans with a partial group limit before
     the shuffle: each map task forwards at most ``k`` rows per group, so a group
-    holding a third of the table costs no more shuffle than a small one.
+    holding a third of the table costs no more shuffle than a small one.  Spark
+    inserts that limit for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); raise the setting for larger ``k``.
     """
     check_count(k)
     w = Window.partitionBy(*keys).orderBy(*order)

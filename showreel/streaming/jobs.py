@@ -71,12 +71,16 @@ def start_feed_load(
 
     The layout's folder under ``root`` must exist when the query starts.
 
-    The file source hands every new file to exactly one micro-batch, whole.
+    The file source hands every new file to exactly one micro-batch, whole;
+    ``files_per_batch`` bounds how many files one micro-batch takes.
     Each batch numbers its lines, judges each file by its own header and
     writes valid rows and quarantined lines under ``batch=<id>``; a replayed
     batch has the same files and replaces its own folders.
     """
-    tagged = scan_text(spark, f"{root.rstrip('/')}/{layout.folder}", "*.csv", stream=True)
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    tagged = scan_text(
+        spark, f"{root.rstrip('/')}/{layout.folder}", "*.csv", stream=True, **options
+    )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load = validate_lines(number_lines(batch, root), layout)
@@ -88,10 +92,7 @@ def start_feed_load(
         finally:
             load.checked.unpersist()
 
-    reader_writer = tagged.writeStream.foreachBatch(load_batch)
-    if files_per_batch:
-        reader_writer = reader_writer.option("maxFilesPerTrigger", files_per_batch)
-    return _start(reader_writer, checkpoint, trigger)
+    return _start(tagged.writeStream.foreachBatch(load_batch), checkpoint, trigger)
 
 
 def loaded_rows(spark: SparkSession, valid_path: str, layout: FeedLayout) -> DataFrame:

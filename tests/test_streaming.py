@@ -151,3 +151,18 @@ def test_replayed_batches_change_nothing(spark, scratch_dir):
     report = jobs.current_report(spark, [(top, CATALOG_B)])
     assert report.count() == 15
     assert report.where(F.col("show_name") == "best").count() == 1
+
+
+def test_feed_load_stream_bounds_files_per_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    valid, bad, ck = (os.path.join(scratch_dir, d) for d in ("valid", "bad", "ck"))
+    for i in range(3):
+        path = os.path.join(root, "feeds/a", f"f{i}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(LAYOUT_A.header + f"\nT{i},2000,7+,8,1\n")
+    jobs.start_feed_load(spark, root, LAYOUT_A, valid, bad, ck, files_per_batch=1).awaitTermination()
+    assert sorted(d for d in os.listdir(valid) if d.startswith("batch=")) == [
+        "batch=0", "batch=1", "batch=2"
+    ]
+    assert jobs.loaded_rows(spark, valid, LAYOUT_A).count() == 3

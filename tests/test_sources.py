@@ -204,3 +204,15 @@ def test_first_tokens_do_not_depend_on_line_order(spark, scratch_dir):
         [(f, n, p, t) for _, f, n, v in rows for p, t in enumerate(v.split(" "))]
     )[:10]
     assert got == want
+
+
+def test_numbered_lines_without_broadcast(spark, scratch_dir, monkeypatch):
+    import showreel.sources.lines as lines_module
+
+    monkeypatch.setattr(lines_module, "BROADCAST_MAX_BYTES", 0)
+    lines = [f"row {i}" for i in range(50)]
+    write(f"{scratch_dir}/nb/a.txt", "\n".join(lines) + "\n")
+    got = read_numbered_lines(spark, f"{scratch_dir}/nb")
+    assert "first_line" in got.columns
+    rows = sorted((r.line_no, r.line, r.first_line) for r in got.collect())
+    assert rows == [(i + 1, lines[i], "row 0") for i in range(50)]

@@ -7,13 +7,35 @@ spaces, and a null marker keeps null apart from empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from showreel.functions.names import column
 
 # Text written in place of a null CSV field (empty text is written as "").
 CSV_NULL = "\\N"
 
 
+def _escape_backslash(c: Column) -> Column:
+    # Text starting with a backslash gets one more, so that a literal "\N"
+    # is written as "\\N" and cannot be taken for the null marker.
+    return F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def _unescape_backslash(c: Column) -> Column:
+    return F.when(c.startswith("\\"), c.substr(F.lit(2), F.length(c))).otherwise(c)
+
+
+def _map_strings(df: DataFrame, fn) -> DataFrame:
+    return df.select(
+        *[
+            fn(column(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else column(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def _one_file(df: DataFrame, single_file: bool) -> DataFrame:
     # repartition(1) keeps the upstream stage parallel and funnels only the
     # result into the single writer task; coalesce(1) would run the whole
@@ -45,10 +67,11 @@ def write_csv(
 
     Fields holding commas or quotes are quoted with inner quotes doubled,
     surrounding spaces are kept, empty text is written as ``""`` and null as
-    ``null_value``.
+    ``null_value``; text that starts with a backslash gets one more, so no
+    value can be read back as the null marker (``read_report_csv`` undoes it).
     """
     (
-        _one_file(df, single_file)
+        _one_file(_map_strings(df, _escape_backslash), single_file)
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
@@ -98,7 +121,8 @@ def read_csv(
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a report written by ``write_csv``; values may hold line breaks."""
-    return read_csv(spark, path, schema=schema, null_value=CSV_NULL, multi_line=True)
+    raw = read_csv(spark, path, schema=schema, null_value=CSV_NULL, multi_line=True)
+    return _map_strings(raw, _unescape_backslash)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -27,7 +27,8 @@ def test_quoted_field_with_doubled_quotes_in_crlf_file(spark, scratch_dir):
 
 
 def test_csv_round_trip_keeps_null_empty_spaces_and_quotes(spark, scratch_dir):
-    rows = [(None, 1.5), ("", None), (' lead, "q" ', 2.0), ("ünï", 0.1)]
+    rows = [(None, 1.5), ("", None), (' lead, "q" ', 2.0), ("ünï", 0.1), ("\\N", 3.0),
+            ("\\", 4.0), ("\\\\x", 5.0), ("two\nlines", 6.0)]
     df = spark.createDataFrame(rows, "show_name string, imdb_rating double")
     path = f"{scratch_dir}/r"
     write_csv(df, path, single_file=True)

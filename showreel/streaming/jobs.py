@@ -149,7 +149,7 @@ def current_report(spark: SparkSession, states: Sequence[tuple[str, SourceSpec]]
 
 def start_status_events(
     runs: DataFrame, application: str, output: str, checkpoint: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, max_copy_delay: str | None = None,
 ) -> StreamingQuery:
     """Append one event per failed or successful record to a Parquet table, once.
 
@@ -157,8 +157,25 @@ def start_status_events(
     so a copy delivered any time later emits nothing; the file sink's log
     makes each micro-batch's output appear exactly once.  A record without a
     workflow name fails the query.
+
+    That state grows with the number of events.  Where copies are known to
+    arrive within a bounded delay of their ``logged_at`` (``"30 days"``, say),
+    ``max_copy_delay`` lets the state forget older run ids; a copy later than
+    that would emit again.
     """
-    events = to_events(emitting(runs).dropDuplicates(["run_id"]), application)
+    records = emitting(runs)
+    if max_copy_delay:
+        # Watermarks need TIMESTAMP; the log time is wall-clock, and only
+        # differences of days matter here.
+        timed = records.withColumn("_event_time", F.col("logged_at").cast("timestamp"))
+        unique = (
+            timed.withWatermark("_event_time", max_copy_delay)
+            .dropDuplicatesWithinWatermark(["run_id"])
+            .drop("_event_time")
+        )
+    else:
+        unique = records.dropDuplicates(["run_id"])
+    events = to_events(unique, application)
     writer = events.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
@@ -220,6 +237,22 @@ def start_state_upsert(
     return _start(runs.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
+def superseded_state_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(logical_month, v)`` versions of the state table that a newer version replaces.
+
+    Readers never use them; an operator may remove their folders to reclaim
+    space once no reader started before the newer version is still running.
+    """
+    found = read_if_exists(spark, table_path)
+    if found is None:
+        return spark.createDataFrame([], "logical_month string, v int")
+    versions = found.select("logical_month", "v").distinct()
+    newest = versions.groupBy("logical_month").agg(F.max("v").alias("_newest"))
+    return versions.join(F.broadcast(newest), "logical_month").where(
+        F.col("v") < F.col("_newest")
+    ).select("logical_month", "v")
+
+
 def state_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged task-instance state table: the newest version of every month."""
     found = read_if_exists(spark, table_path)

@@ -166,3 +166,23 @@ def test_feed_load_stream_bounds_files_per_batch(spark, scratch_dir):
         "batch=0", "batch=1", "batch=2"
     ]
     assert jobs.loaded_rows(spark, valid, LAYOUT_A).count() == 3
+
+
+def test_status_events_with_bounded_copy_delay(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, d) for d in ("in", "out", "ck"))
+    rec = (7, "d", "t", T0, 1, "success", T0)
+    for wave in ([rec, (9, "d", "u", T0, 1, "failed", T0)], [rec]):
+        land(spark, wave, RUNS, landing)
+        stream = spark.readStream.schema(RUNS).parquet(landing)
+        jobs.start_status_events(stream, "app", out, ck, max_copy_delay="3650 days").awaitTermination()
+    assert sorted(e.run_id for e in spark.read.parquet(out).collect()) == [7, 9]
+
+
+def test_superseded_state_versions(spark, scratch_dir):
+    landing, table, ck = (os.path.join(scratch_dir, d) for d in ("in", "table", "ck"))
+    for wave in ([(1, "d", "t", T0, 1, "queued", T0)], [(2, "d", "t", T0, 1, "running", T0)]):
+        land(spark, wave, RUNS, landing)
+        jobs.start_state_upsert(spark.readStream.schema(RUNS).parquet(landing), table, ck).awaitTermination()
+    old = [tuple(r) for r in jobs.superseded_state_versions(spark, table).collect()]
+    assert old == [("2025-03", 0)]
+    assert [r.state for r in jobs.state_table(spark, table).collect()] == ["running"]

@@ -121,3 +121,18 @@ def daily_outcomes(runs: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("state") == "success", run_id)).alias("n_success"),
         F.count_distinct(F.when(F.col("state") == "failed", run_id)).alias("n_failed"),
     )
+
+
+def retry_summary(runs: DataFrame) -> DataFrame:
+    """Per workflow and calendar day of ``logical_ts``: task instances, how many
+    needed more than one try, and the most tries any instance took.
+
+    Two hash aggregations, both partial per task: the highest try of each
+    instance, then counts per workflow and day.  Copies change no maximum.
+    """
+    tries = runs.groupBy(*INSTANCE_KEY).agg(F.max("try_number").alias("_tries"))
+    return tries.groupBy("dag_id", F.to_date("logical_ts").alias("run_date")).agg(
+        F.count(F.lit(1)).alias("n_instances"),
+        F.count(F.when(F.col("_tries") > 1, 1)).alias("n_retried"),
+        F.max("_tries").alias("max_tries"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showreel.operators.runs import daily_outcomes, latest_states, status_events
+from showreel.operators.runs import daily_outcomes, latest_states, retry_summary, status_events
 from showreel.plans.tables import read_table
 
 # Application named in every event's tags.
@@ -26,6 +26,11 @@ def run_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
     return daily_outcomes(read_table(spark, tables, "task_runs"))
 
 
+def run_retry_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily task instances, retried instances and most tries per workflow."""
+    return retry_summary(read_table(spark, tables, "task_runs"))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 RUN_STATUS_EVENTS_SQL = """
@@ -63,3 +68,13 @@ SELECT dag_id, CAST(logical_ts AS DATE) AS run_date,
        count(DISTINCT CASE WHEN state = 'failed' THEN run_id END) AS n_failed
 FROM task_runs GROUP BY 1, 2
 """
+
+RUN_RETRY_SUMMARY_SQL = """
+WITH tries AS (
+  SELECT dag_id, task_id, logical_ts, max(try_number) AS tries
+  FROM task_runs GROUP BY dag_id, task_id, logical_ts
+)
+SELECT dag_id, CAST(logical_ts AS DATE) AS run_date, count(*) AS n_instances,
+       count(*) FILTER (WHERE tries > 1) AS n_retried, max(tries) AS max_tries
+FROM tries GROUP BY 1, 2
+"""

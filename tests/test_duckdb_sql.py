@@ -33,6 +33,7 @@ CASES = [
     (runs.run_status_events, runs.RUN_STATUS_EVENTS_SQL),
     (runs.task_state_latest, runs.TASK_STATE_LATEST_SQL),
     (runs.run_outcome_counts, runs.RUN_OUTCOME_COUNTS_SQL),
+    (runs.run_retry_summary, runs.RUN_RETRY_SUMMARY_SQL),
     (feeds.feed_header_check, feeds.FEED_HEADER_CHECK_SQL),
 ]
 

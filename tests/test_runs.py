@@ -66,3 +66,15 @@ def test_daily_outcomes_count_distinct_runs(spark):
     got = {r.dag_id: (r.n_success, r.n_failed) for r in daily_outcomes(runs).collect()}
     assert got == {"d": (1, 1), "q": (0, 0)}
     assert daily_outcomes(runs).select(F.col("run_date").cast("string")).first()[0] == "2025-01-01"
+
+
+def test_retry_summary_counts_instances_by_highest_try(spark):
+    from showreel.operators.runs import retry_summary
+
+    runs = spark.createDataFrame(
+        [rec(1, "failed", try_number=1), rec(2, "success", try_number=3), rec(2, "success", try_number=3),
+         rec(3, "success", task="u"), rec(4, "running", task="v", try_number=2)],
+        SCHEMA,
+    )
+    got = [tuple(r) for r in retry_summary(runs).collect()]
+    assert got == [("d", dt.date(2025, 1, 1), 3, 2, 3)]

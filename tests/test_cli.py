@@ -27,3 +27,17 @@ def test_word_count_from_the_command_line(scratch_dir, capsys):
         f.write("a b\n\n a  b \n")
     assert main(["word-count", "--input", path]) == 0
     assert "|          8|" in capsys.readouterr().out
+
+
+def test_report_and_status_events_from_the_command_line(spark, tables, scratch_dir):
+    work = os.path.join(scratch_dir, "work")
+    assert main(["report", "--input-a", f"{tables}/catalog_a.parquet",
+                 "--input-b", f"{tables}/catalog_b.parquet", "--work", work]) == 0
+    report = read_report_csv(spark, f"{work}/report", "show_name string, imdb_rating double, source string")
+    assert report.count() == 25
+    out = os.path.join(scratch_dir, "events")
+    assert main(["status-events", "--input", f"{tables}/task_runs.parquet",
+                 "--application", "shows-report", "--output", out]) == 0
+    events = spark.read.parquet(out)
+    assert events.columns == ["run_id", "title", "text", "tags", "alert_type"]
+    assert events.count() == events.select("run_id").distinct().count() > 0

@@ -136,3 +136,48 @@ def retry_summary(runs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_tries") > 1, 1)).alias("n_retried"),
         F.max("_tries").alias("max_tries"),
     )
+
+
+# States that mean an attempt finished with an outcome.
+FINISHED_STATES = ("success", "failed", "up_for_retry", "upstream_failed", "skipped")
+
+
+def host_failures(runs: DataFrame) -> DataFrame:
+    """Per worker and calendar day of ``start_ts``: failed attempts and finished attempts.
+
+    Attempts are distinct ``run_id``; records without a host or a start time
+    are left out.  One hash aggregation with partial counts per task.
+    """
+    started = runs.where(F.col("hostname").isNotNull() & F.col("start_ts").isNotNull())
+    run_id = F.col("run_id")
+    state = F.col("state")
+    return started.groupBy("hostname", F.to_date("start_ts").alias("run_date")).agg(
+        F.count_distinct(F.when(state == "failed", run_id)).alias("n_failed"),
+        F.count_distinct(F.when(state.isin(*FINISHED_STATES), run_id)).alias("n_finished"),
+    )
+
+
+def duration_percentiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 95th percentile of attempt duration in seconds, per workflow and task.
+
+    Only attempts with both a start and an end count, each ``run_id`` once.
+    ``percentile_approx`` keeps a bounded sketch per group (rank error about
+    ``1 / accuracy``), so a workflow owning a third of the log needs no more
+    memory than a small one.
+    """
+    finished = (
+        runs.where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+        .select(
+            "dag_id", "task_id", "run_id",
+            # Difference of the wall-clock times themselves: no time zone, so no
+            # daylight-saving hour is gained or lost.
+            F.timestamp_diff("MICROSECOND", "start_ts", "end_ts").alias("_micros"),
+        )
+        .dropDuplicates(["run_id"])
+    )
+    seconds = F.col("_micros") / 1_000_000
+    return finished.groupBy("dag_id", "task_id").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.percentile_approx(seconds, 0.5, accuracy).alias("p50_seconds"),
+        F.percentile_approx(seconds, 0.95, accuracy).alias("p95_seconds"),
+    )

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showreel.operators.runs import daily_outcomes, latest_states, retry_summary, status_events
+from showreel.operators.runs import (
+    daily_outcomes,
+    duration_percentiles,
+    host_failures,
+    latest_states,
+    retry_summary,
+    status_events,
+)
 from showreel.plans.tables import read_table
 
 # Application named in every event's tags.
@@ -31,6 +38,16 @@ def run_retry_summary(spark: SparkSession, tables: str) -> DataFrame:
     return retry_summary(read_table(spark, tables, "task_runs"))
 
 
+def host_failure_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed and finished attempts per worker and day, to spot bad workers."""
+    return host_failures(read_table(spark, tables, "task_runs"))
+
+
+def run_duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 95th percentile attempt duration per workflow and task."""
+    return duration_percentiles(read_table(spark, tables, "task_runs"))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 RUN_STATUS_EVENTS_SQL = """
@@ -78,3 +95,12 @@ SELECT dag_id, CAST(logical_ts AS DATE) AS run_date, count(*) AS n_instances,
        count(*) FILTER (WHERE tries > 1) AS n_retried, max(tries) AS max_tries
 FROM tries GROUP BY 1, 2
 """
+
+HOST_FAILURE_COUNTS_SQL = """
+SELECT hostname, CAST(start_ts AS DATE) AS run_date,
+       count(DISTINCT CASE WHEN state = 'failed' THEN run_id END) AS n_failed,
+       count(DISTINCT CASE WHEN state IN ('success', 'failed', 'up_for_retry', 'upstream_failed',
+                                          'skipped') THEN run_id END) AS n_finished
+FROM task_runs WHERE hostname IS NOT NULL AND start_ts IS NOT NULL
+GROUP BY 1, 2
+"""

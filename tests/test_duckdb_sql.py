@@ -34,6 +34,7 @@ CASES = [
     (runs.task_state_latest, runs.TASK_STATE_LATEST_SQL),
     (runs.run_outcome_counts, runs.RUN_OUTCOME_COUNTS_SQL),
     (runs.run_retry_summary, runs.RUN_RETRY_SUMMARY_SQL),
+    (runs.host_failure_counts, runs.HOST_FAILURE_COUNTS_SQL),
     (feeds.feed_header_check, feeds.FEED_HEADER_CHECK_SQL),
 ]
 

@@ -78,3 +78,18 @@ def test_retry_summary_counts_instances_by_highest_try(spark):
     )
     got = [tuple(r) for r in retry_summary(runs).collect()]
     assert got == [("d", dt.date(2025, 1, 1), 3, 2, 3)]
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from showreel.operators.runs import duration_percentiles
+
+    schema = SCHEMA + ", start_ts timestamp_ntz, end_ts timestamp_ntz"
+    start, end = dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 3, 30)
+    runs = spark.createDataFrame([(*rec(1, "success"), start, end)], schema)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = duration_percentiles(runs).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (row.n_attempts, row.p50_seconds, row.p95_seconds) == (1, 7200.0, 7200.0)

@@ -20,8 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     rows of a node with very many links.  Self-links count as nodes of their own.
     """
     shared_root(links.sparkSession)
+    links = links.distinct().checkpoint()
     own = links.filter(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("a").alias("root"))
-    links = links.filter(F.col("a") != F.col("b")).distinct().checkpoint()
+    links = links.filter(F.col("a") != F.col("b"))
     steps: list[DataFrame] = []
     while not links.isEmpty():
         rank = F.xxhash64("b", F.lit(len(steps)))
@@ -40,9 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .checkpoint()
         )
     if not steps:
-        return own.distinct()
+        return own
     roots = steps[0].withColumnRenamed("up", "root")
     for step in steps[1:]:
         moved = step.select(F.col("node").alias("root"), "up")
         roots = roots.join(moved, "root", "left").select("node", F.coalesce("up", "root").alias("root"))
-    return roots.union(own.join(roots, "node", "left_anti").distinct())
+    return roots.union(own.join(roots, "node", "left_anti"))

@@ -116,7 +116,7 @@ def _cell_links(cells: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterato
 
 
 def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints (column ``fingerprint``) within ``max_bits``.
+    """Links ``a``, ``b``, some repeated, that connect all distinct fingerprints (column ``fingerprint``) within ``max_bits``.
 
     Small cells give all their near pairs, large ones a spanning forest, so the result
     grows with the number of fingerprints, not with the square of a group of near copies.
@@ -158,7 +158,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                 a, b = (np.concatenate(x).view(np.int64) for x in zip(*pairs))
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return gridded.mapInArrow(links, "a long, b long").distinct()
+    return gridded.mapInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(

@@ -72,14 +72,15 @@ def drop_repeated_passages(
     only where their own lines hold it.
     """
     shared_root(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key is not null and text is not null")
+    keyed = docs.filter(F.col(key).isNotNull())
+    rows = keyed.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                lines = value.as_py().split("\n")
+                lines = (value.as_py() or "").split("\n")
                 for start, stop in chunks(lines, min_words):
                     for column, x in zip(found, (i, start, stop, xxh3_128_digest("\n".join(lines[start:stop])))):
                         column.append(x)
@@ -94,29 +95,32 @@ def drop_repeated_passages(
     # Checkpointed, so that Spark can split the join rows of a very frequent chunk.
     again = cuts.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n").checkpoint()
     firsts = again.groupBy(F.col("first.key").alias("key")).agg(F.collect_list(F.struct("chunk", "first.start", "first.stop")).alias("at"))
-    lines = F.split("text", "\n", -1)
+    marks, line = _unused(docs, "marks"), F.split(F.col(text), "\n", -1)
+    # Both joins take the documents by key, so that Spark moves them once where all their columns are needed.
     originals = (
-        rows.join(firsts, "key")
-        .select(lines.alias("lines"), F.explode("at").alias("at"))
+        keyed.join(firsts.select(F.col("key").alias(marks), "at"), F.col(key) == F.col(marks))
+        .select(line.alias("lines"), F.explode("at").alias("at"))
         .select("at.chunk", F.array_join(F.slice("lines", F.col("at.start") + 1, F.col("at.stop") - F.col("at.start")), "\n").alias("original"))
-        .groupBy("chunk").agg(F.min("original").alias("original"))
-        .checkpoint()
     )
     repeats = (
         cuts.join(again, "chunk").filter(place != F.col("first")).select("chunk", "key", "start", "stop")
         .join(originals, "chunk")
-        .groupBy("key").agg(F.collect_list(F.struct("start", "stop", "original")).alias("repeats"))
+        .groupBy("key").agg(F.collect_list(F.struct("start", "stop", "original")).alias(marks))
+        .withColumnRenamed("key", f"{marks}_key")
     )
-    cleaned = F.udf(lambda t, r: without_repeats(t, r, min_words), "text string, removed int")
-    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(key).alias("key")).join(repeats, "key", "left")
-    changed = F.col("repeats").isNotNull() & F.col("row")[text].isNotNull()
-    result = marked.withColumn("new", F.when(changed, cleaned(F.when(changed, F.col("row")[text]).otherwise(""), F.coalesce("repeats", F.array()))))
-    columns = [
-        (F.when(changed, F.col("new.text")).otherwise(F.col("row")[c]) if c == text else F.col("row")[c]).alias(c) for c in docs.columns
-    ]
-    if removed:
-        columns.append(F.when(changed, F.col("new.removed")).otherwise(0).cast("long").alias(removed))
-    return result.select(*columns)
+    cleaned = F.udf(lambda t, r: without_repeats(t, r, min_words) if t and r else (t, 0), "text string, removed long")
+    marked = keyed.join(repeats, F.col(key) == F.col(f"{marks}_key"), "left").withColumn(marks, cleaned(F.col(text), F.col(marks)))
+    columns = [F.col(f"{marks}.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    counted = [F.col(f"{marks}.removed").alias(removed)] if removed else []
+    unnamed = docs.filter(F.col(key).isNull())
+    return marked.select(*columns, *counted).union(unnamed.select("*", *([F.lit(0).cast("long")] if removed else [])))
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores after it as it takes to differ from all columns."""
+    while any(c.lower().startswith(name) for c in docs.columns):
+        name += "_"
+    return name
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

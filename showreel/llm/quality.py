@@ -107,22 +107,18 @@ def chance_of_at_most(k: Column, n: Column, share: float) -> Column:
 
 
 def proven_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = 0.01, error: float = 0.05) -> DataFrame:
-    """By ``stratum``, a column for each rule: its strictest cutoff that rejects at most a share ``most_rejected`` of good documents.
+    """``stratum`` and ``most``, a map from rule to its strictest cutoff that rejects at most a share ``most_rejected`` of good documents.
 
-    All cutoffs hold together with probability ``1 - error``.  A cutoff that can't be proven is null.
+    All cutoffs hold together with probability ``1 - error``.  A rule without a proven cutoff is left out.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("key")).distinct().join(measured, "key")
-    hits = [F.sum(F.when(F.col(rule) > cut, 1).otherwise(0)).alias(f"{rule}_{i}") for rule, cuts in RULES.items() for i, cut in enumerate(cuts)]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *hits).crossJoin(
-        F.broadcast(measured.agg(F.approx_count_distinct("stratum", 0.01).alias("strata")))  # one row
-    )
-    each = error / sum(map(len, RULES.values())) / F.greatest(F.ceil(F.col("strata") * 1.05), F.lit(1))
-
-    def strictest(rule: str) -> Column:
-        passed = [F.when(chance_of_at_most(F.col(f"{rule}_{i}"), F.col("n"), most_rejected) <= each, cut) for i, cut in enumerate(RULES[rule])]
-        return F.coalesce(*passed).alias(f"most_{rule}")
-
-    return counts.select("stratum", *map(strictest, RULES))
+    tried = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), (F.col(r) > c).cast("long").alias("hit")) for r, cuts in RULES.items() for c in cuts))
+    counts = good.select("stratum", F.explode(tried).alias("t")).groupBy("stratum", "t.rule", "t.cutoff").agg(F.count("*").alias("n"), F.sum("t.hit").alias("hits"))
+    strata = F.broadcast(measured.agg(F.countDistinct("stratum").alias("strata")))  # one row
+    each = error / sum(map(len, RULES.values())) / F.col("strata")
+    passed = counts.crossJoin(strata).filter(chance_of_at_most(F.col("hits"), F.col("n"), most_rejected) <= each)
+    strictest = passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("most"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
@@ -136,7 +132,7 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     measured = measures(docs, key, text, stratum).checkpoint()  # texts are read and measured once
     cutoffs = F.broadcast(proven_cutoffs(measured, labels))  # one row a stratum
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    broken = reduce(lambda a, b: a | b, (F.coalesce(F.col(r) > F.col(f"most_{r}"), F.lit(False)) for r in RULES))
+    broken = reduce(lambda a, b: a | b, (F.coalesce(F.col(r) > F.try_element_at("most", F.lit(r)), F.lit(False)) for r in RULES))
     return measured.join(cutoffs, "stratum", "left").select(
         F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~broken).alias("kept"),

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.  ASCII digits only.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Surrounding blanks removed before a text score is read: spaces and tabs.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+_EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
 
 
 def strip_blanks(c: Column, pattern: str = _EDGE_BLANKS) -> Column:

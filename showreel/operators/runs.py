@@ -61,7 +61,7 @@ def to_events(records: DataFrame, application: str) -> DataFrame:
         "Task %s of workflow %s, run of %s, ended %s (attempt %s).",
         task,
         dag,
-        F.date_format("logical_ts", "yyyy-MM-dd HH:mm:ss"),
+        F.substring(F.col("logical_ts").cast("string"), 1, 19),
         state,
         F.col("try_number"),
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from showreel.functions.names import column
 from showreel.functions.scores import DECIMAL_PATTERN, nan_to_null, parse_decimal
@@ -99,7 +100,9 @@ CATALOG_B = SourceSpec(
 
 
 def with_parsed_score(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Replace the raw score column by the parsed double, keeping column order."""
+    """Replace a score column of raw text by the parsed double, keeping column order; numbers stay, NaN too."""
+    if not isinstance(df.schema[spec.score_col].dataType, StringType):
+        return df
     return df.withColumn(spec.score_col, spec.score())
 
 

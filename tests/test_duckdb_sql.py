@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from showreel.plans import catalogs, feeds, jobs, runs, text
+from showreel.plans import catalogs, comparison, feeds, jobs, runs, text
 from tests.oracle import assert_same
 
 CASES = [
@@ -18,6 +18,8 @@ CASES = [
     (catalogs.relisted_shows, catalogs.RELISTED_SHOWS_SQL),
     (catalogs.rating_quality_report, catalogs.RATING_QUALITY_REPORT_SQL),
     (catalogs.catalog_b_preview, catalogs.CATALOG_B_PREVIEW_SQL),
+    (comparison.catalog_overlap, comparison.CATALOG_OVERLAP_SQL),
+    (comparison.genre_ratings, comparison.GENRE_RATINGS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_nonempty, text.WORD_COUNT_NONEMPTY_SQL),
     (text.word_count_per_file, text.WORD_COUNT_PER_FILE_SQL),

@@ -249,7 +249,7 @@ def held_out(key: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 4000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 3000) -> ToxicityModel:
     """Train on at most ``most_documents`` labelled documents that aren't held out, chosen by a hash of their key."""
     chosen = (
         labels.select("doc_id", "toxic").filter("doc_id is not null and toxic is not null").filter(~held_out())

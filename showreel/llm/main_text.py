@@ -76,7 +76,10 @@ def fit_labeller(pages: DataFrame, html: str = "html", most_pages: int = 400, la
     Blocks are labelled where plain element names tell what they are.  Each page's main texts
     are also set in ``layouts`` further layouts, so that the labeller learns more than the sample's own.
     """
-    rows = pages.select(html).filter(F.col(html).isNotNull()).orderBy(F.xxhash64(html)).limit(most_pages).collect()
+    hashed = pages.select(F.xxhash64(html).alias("hash"), F.col(html).alias("html")).filter("html is not null")
+    # Only hashes are ordered, and copies count once, so that no more than the sample reaches the driver.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(most_pages).agg(F.max("hash")).first()[0]
+    rows = hashed.filter(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("html")).orderBy("hash").select("min(html)").collect()
     sample = [text_blocks(r[0]) for r in rows]
     named = [[(b, main_by_name(b)) for b in blocks] for blocks in sample]
     others = [b.text for blocks in sample for b in blocks] or ["text"]

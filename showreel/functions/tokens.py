@@ -20,8 +20,7 @@ def split_tokens(c: Column) -> Column:
 def words(c: Column) -> Column:
     """``array<string>`` of the non-empty tokens of ``c``.
 
-    ``array_remove`` needs no lambda, so it stays in generated code (about 20%
-    faster than ``filter`` on long lines).
+    ``array_remove`` needs no lambda, so it stays in generated code.
     """
     return F.array_remove(split_tokens(c), "")
 
@@ -32,7 +31,7 @@ def n_tokens(c: Column) -> Column:
     Counted from byte lengths rather than by building the token array: a space
     is one byte in UTF-8, so the byte-length difference with the spaces removed
     is the number of spaces, and a byte length is known without scanning the
-    string (character lengths scan it; three times slower on long lines).
+    string, as a character length would need.
     """
     no_spaces = F.replace(c, F.lit(" "), F.lit(""))
     return (F.octet_length(c) - F.octet_length(no_spaces) + 1).cast("int")

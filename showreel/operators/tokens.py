@@ -94,7 +94,7 @@ def frequent_words(
     value: str = "value",
     support: float = 0.001,
     floor: float = 0.0005,
-    max_items: int = 1_000_000,
+    max_items: int = 65_536,
     buckets: int = 32,
 ) -> DataFrame:
     """Words occurring at least ``support`` times the number of word occurrences.
@@ -102,9 +102,11 @@ def frequent_words(
     One pass with frequent-items sketches (``approx_top_k``).  Words are hashed
     into ``buckets``; each bucket's sketch sees a disjoint set of words, so the
     sketches merge in parallel, one reducer per bucket, instead of every task's
-    sketch meeting in one.  A sketch tracking ``max_items`` counters estimates
-    each count within about ``3.5 / max_items`` of its bucket's word total (at
-    most the whole total).  Words estimated at or above the midpoint of
+    sketch meeting in one.  A sketch of ``max_items`` counters is off by at most
+    about ``3 / max_items`` of its bucket's infrequent words, which hashing spreads
+    evenly over the buckets; a very frequent word adds nothing to the error.
+    With the defaults that is under 1% of a count at ``floor``, and a task holds
+    at most ``buckets * max_items`` words, about two million.  Words estimated at or above the midpoint of
     ``floor`` and ``support`` are reported, so every word at ``support`` is found
     and none below ``floor`` is.  Result: ``token, est_count``.
     """

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from showreel.operators.conform import conform
 from showreel.operators.inspection import describe_schema
 from showreel.plans.tables import read_table
-from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, header_mismatches
+from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, FeedLayout, header_mismatches
 from showreel.sources.files import read_csv
+from showreel.sources.lines import scan_text
 
 # Plain names for the second layout's spaced and dotted header names.
 FEED_B_PLAIN_NAMES = {
@@ -24,9 +25,29 @@ def feed_header_check(spark: SparkSession, tables: str) -> DataFrame:
     return header_mismatches(read_table(spark, tables, "feed_lines"))
 
 
-def scan_feed(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The ``.csv`` files under ``root/folder`` read with header names and inferred types."""
-    return read_csv(spark, f"{root.rstrip('/')}/{folder}", recursiveFileLookup="true")
+def files_by_header(spark: SparkSession, root: str, layout: FeedLayout) -> DataFrame:
+    """``path``, ``header`` and ``matches`` of each of the layout's ``.csv`` files under ``root``."""
+    lines = scan_text(spark, f"{root.rstrip('/')}/{layout.folder}", "*.csv").where("_block = 0")
+    first = F.min_by("value", "_seq")
+    headers = lines.withColumn("_seq", F.monotonically_increasing_id()).groupBy("_path").agg(
+        F.regexp_replace(first, "\r\\z", "").alias("header")
+    )
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    return headers.select(path.alias("path"), "header", (F.col("header") == layout.header).alias("matches"))
+
+
+def scan_feed(spark: SparkSession, root: str, layout: FeedLayout) -> DataFrame:
+    """The layout's ``.csv`` files under ``root`` read with header names and inferred types.
+
+    One read gives all its files the same column names, so files with another header are
+    held back; ``files_by_header`` lists them.  Rows with too few or too many fields are
+    padded or cut; ``load_feed`` checks each line instead.  The paths of the files
+    read pass through the driver, where Spark keeps those of every scan.
+    """
+    paths = [r.path for r in files_by_header(spark, root, layout).where("matches").select("path").collect()]
+    if not paths:
+        raise ValueError(f"no .csv file under {root}/{layout.folder} starts with the header {layout.header}")
+    return read_csv(spark, sorted(paths))
 
 
 def feed_schema_report(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +57,7 @@ def feed_schema_report(spark: SparkSession, root: str) -> DataFrame:
     ``layout, ordinal, name, type, nullable``.
     """
     reports = [
-        describe_schema(scan_feed(spark, root, layout.folder)).select(
+        describe_schema(scan_feed(spark, root, layout)).select(
             F.lit(layout.name).alias("layout"), "*"
         )
         for layout in (LAYOUT_A, LAYOUT_B)

@@ -27,7 +27,7 @@ from showreel.plans.catalogs import (
     with_parsed_score,
 )
 from showreel.plans.tables import read_table
-from showreel.session import fresh_dir
+from showreel.session import fresh_dir, shared_root
 from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, load_feed
 from showreel.sources.files import read_json, read_report_csv, write_csv, write_json
 
@@ -57,10 +57,13 @@ def read_stage(spark: SparkSession, stage: Stage) -> DataFrame:
     return read_json(spark, stage.path, stage.schema)
 
 
-def unify(spark: SparkSession, stages: Sequence[Stage], report_path: str) -> DataFrame:
-    """Read stages, conform each to ``(show_name, imdb_rating, source)``, write one CSV.
+def unify(
+    spark: SparkSession, stages: Sequence[Stage], report_path: str, single_file: bool = True
+) -> DataFrame:
+    """Read stages, conform each to ``(show_name, imdb_rating, source)``, write a CSV report.
 
-    Every stage is resolved before the report folder is touched, so a missing
+    The report is one file, written by one task, unless ``single_file`` is off.  Its rows
+    are computed and stored before the report folder is touched, so a missing or damaged
     stage fails the job with the earlier report still in place.
     """
     for s in stages:
@@ -68,8 +71,9 @@ def unify(spark: SparkSession, stages: Sequence[Stage], report_path: str) -> Dat
             raise ValueError(f"report path {report_path} is also a stage being read")
     # Reading a stage resolves its folder at once, so a missing one raises here.
     frames = [(read_stage(spark, s), s.spec.parsed()) for s in stages]
-    report = conformed_catalog(frames)
-    write_csv(report, report_path, single_file=True)
+    shared_root(spark)
+    report = conformed_catalog(frames).checkpoint()
+    write_csv(report, report_path, single_file=single_file)
     return read_report_csv(spark, report_path, REPORT_SCHEMA)
 
 

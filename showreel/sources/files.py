@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from showreel.functions.names import column
 
 # Text written in place of a null CSV field (empty text is written as "").
 CSV_NULL = "\\N"
+_JSON_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _escape_backslash(c: Column) -> Column:
@@ -52,12 +53,24 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     """Read the ``*.json`` files of a folder; other files (markers, notes) are ignored.
 
     Pass the schema the stage was written with: inference drops columns that
-    are null in every row and re-types integers.
+    are null in every row and re-types integers.  With a schema, a damaged line fails
+    the read.  Without one, a column of numbers among which NaN or an infinity
+    occurs is read as doubles, though JSON holds these values as text.
     """
     reader = spark.read.option("pathGlobFilter", "*.json")
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+        return reader.schema(schema).option("mode", "FAILFAST").json(path)
+    inferred = reader.json(path)
+    texts = [f.name for f in inferred.schema if isinstance(f.dataType, StringType)]
+    if not texts:
+        return inferred
+    not_finite = [column(name).isin("NaN", "Infinity", "-Infinity") for name in texts]
+    found = inferred.agg(
+        *[F.max(x) & F.min(x | column(name).rlike(_JSON_NUMBER)) for name, x in zip(texts, not_finite)]
+    ).first()
+    doubles = {name for name, is_number in zip(texts, found) if is_number}
+    fields = [StructField(f.name, DoubleType()) if f.name in doubles else f for f in inferred.schema]
+    return reader.schema(StructType(fields)).json(path) if doubles else inferred
 
 
 def write_csv(
@@ -85,7 +98,7 @@ def write_csv(
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     null_value: str | None = None,
     glob: str | None = "*.csv",
@@ -119,9 +132,15 @@ def read_csv(
     return reader.options(**options).csv(path)
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a report written by ``write_csv``; values may hold line breaks."""
-    raw = read_csv(spark, path, schema=schema, null_value=CSV_NULL, multi_line=True)
+def read_report_csv(
+    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
+) -> DataFrame:
+    """Read back a report written by ``write_csv``; a damaged record fails the read.
+
+    Values may hold line breaks; where none does, ``multi_line=False`` lets several
+    tasks share a large file.
+    """
+    raw = read_csv(spark, path, schema=schema, null_value=CSV_NULL, multi_line=multi_line, mode="FAILFAST")
     return _map_strings(raw, _unescape_backslash)
 
 

@@ -14,7 +14,7 @@ from showreel.operators.runs import emitting, latest_states, to_events
 from showreel.plans.catalogs import SourceSpec
 from showreel.sources.feeds import FeedLayout, validate_lines
 from showreel.sources.lines import number_lines, scan_text
-from showreel.streaming.versions import has_version_before, latest, publish, read_if_exists
+from showreel.streaming.versions import latest, publish, read_if_exists
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -121,11 +121,7 @@ def start_top_rows(
     spark = rows.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Micro-batch ids are consecutive, so the previous top rows are normally
-        # the previous batch's version; a full look-up covers the first batch.
-        previous = read_if_exists(spark, f"{state_path.rstrip('/')}/v={batch_id - 1}")
-        if previous is None and has_version_before(spark, state_path, batch_id):
-            previous = latest(spark, state_path, before=batch_id)
+        previous = latest(spark, state_path, before=batch_id)
         candidates = batch if previous is None else batch.unionByName(previous)
         publish(spec.top(candidates), state_path, batch_id)
 
@@ -188,12 +184,17 @@ STATE_COLUMNS = ("dag_id", "task_id", "logical_ts", "run_id", "try_number", "sta
 def latest_month_versions(table: DataFrame) -> DataFrame:
     """Rows of the newest version of every month partition of a state table.
 
-    The per-month maxima are one row per month (bounded by the calendar span),
-    so they are broadcast, and the join on partition columns lets Spark skip
-    the files of older versions.
+    The newest versions are found first, from partition values alone: one row per month,
+    bounded by the calendar span.  Filtering on them as literals keeps the files of older
+    versions out of the scan, so reading costs the same however many batches there were.
     """
-    newest = table.groupBy("logical_month").agg(F.max("v").alias("v"))
-    return table.join(F.broadcast(newest), ["logical_month", "v"])
+    months: dict[int, list[str]] = {}
+    for month, version in table.groupBy("logical_month").agg(F.max("v")).collect():
+        months.setdefault(version, []).append(month)
+    newest = F.lit(False)
+    for version, own in months.items():
+        newest = newest | ((F.col("v") == version) & F.col("logical_month").isin(own))
+    return table.where(newest)
 
 
 def start_state_upsert(

@@ -1,15 +1,19 @@
 """Outputs published once per micro-batch as numbered versions.
 
-A batch writes its result to ``<root>/v=<batch id>``.  Readers take the highest
-version, so they never see a half-replaced result, and a batch that is
-replayed after a failure rewrites its own version with the same rows.
+A batch writes its result to a folder of its own, ``<root>/v=<batch id>``.  Readers take
+the newest version whose write finished, so they never see a half-replaced result, and a
+batch that is replayed after a failure rewrites its own version with the same rows.
+
+Only the newest finished version is read; older ones may be removed by whoever runs the
+job, once no reader that started before the newest one is at work.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from showreel.session import storage
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -22,23 +26,25 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _folder(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"  # of one width, so that names sort by number
+
+
 def publish(df: DataFrame, root: str, batch_id: int) -> None:
     """Write ``df`` as version ``batch_id`` of the output at ``root``."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={int(batch_id)}")
+    df.write.mode("overwrite").parquet(_folder(root, batch_id))
 
 
 def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The highest published version (below ``before`` if given), without the version column."""
-    versions = read_if_exists(spark, root)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    newest = versions.agg(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
-
-
-def has_version_before(spark: SparkSession, root: str, before: int) -> bool:
-    """Whether any version below ``before`` was published."""
-    versions = read_if_exists(spark, root)
-    return versions is not None and versions.where(F.col("v") < before).limit(1).count() > 0
+    """The newest finished version (below ``before`` if given), or None.
+
+    Folder names are listed once; of their files only those of the version found are.
+    """
+    files, pattern = storage(spark, f"{root.rstrip('/')}/v=*")
+    found = files.globStatus(pattern)  # in ascending order
+    for i in range(len(found or ()) - 1, -1, -1):
+        version = int(found[i].getPath().getName().removeprefix("v="))
+        done = storage(spark, f"{_folder(root, version)}/_SUCCESS")[1]
+        if (before is None or version < before) and files.exists(done):
+            return spark.read.parquet(_folder(root, version))
+    return None

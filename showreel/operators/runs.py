@@ -8,9 +8,11 @@ has several records as it moves through states and retries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showreel.operators.series import unbroken_series
+
 INSTANCE_KEY = ("dag_id", "task_id", "logical_ts")
 
 # Event titles for the two terminal states that emit an event; %s is the
@@ -181,3 +183,40 @@ def duration_percentiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx(seconds, 0.5, accuracy).alias("p50_seconds"),
         F.percentile_approx(seconds, 0.95, accuracy).alias("p95_seconds"),
     )
+
+
+def dashboard(runs: DataFrame) -> DataFrame:
+    """Per workflow: its runs by outcome, and the tasks of its last run by current state.
+
+    A run (one logical time) failed if any task is failed or upstream_failed, succeeded if
+    all tasks are success or skipped, and is running otherwise.
+    """
+    state, known = F.col("state"), ("queued", "running", *FINAL_STATES)
+    tasks = [F.count_if(state == s).alias(f"last_{s}") for s in known]
+    tasks.append(F.count_if(state.isNull() | ~state.isin(*known)).alias("last_other"))
+    per_run = latest_states(runs).groupBy("dag_id", "logical_ts").agg(*tasks, F.count("*").alias("_all"))
+    failed = F.col("last_failed") + F.col("last_upstream_failed") > 0
+    succeeded = F.col("last_success") + F.col("last_skipped") == F.col("_all")
+    names = [f"last_{s}" for s in (*known, "other")]
+    return per_run.groupBy("dag_id").agg(
+        F.count_if(succeeded).alias("runs_success"),
+        F.count_if(failed).alias("runs_failed"),
+        F.count_if(~succeeded & ~failed).alias("runs_running"),
+        F.max(F.struct(F.col("logical_ts").alias("last_run"), *names)).alias("_last"),
+    ).select("dag_id", "runs_success", "runs_failed", "runs_running", "_last.*")
+
+
+def incidents(runs: DataFrame) -> DataFrame:
+    """Consecutive failed instances of a task as one row, with the next success, if any.
+
+    Instances in other states than failed and success neither end nor lengthen an incident.
+    """
+    ended = latest_states(runs).where(F.col("state").isin("failed", "success"))
+    time = F.col("logical_ts")
+    series = unbroken_series(ended, ["dag_id", "task_id"], "state", time, F.date_trunc("month", time))
+    # Failures and successes take turns, so what follows an incident is its recovery.
+    after = F.lead("first").over(Window.partitionBy("dag_id", "task_id").orderBy("first"))
+    return series.withColumn("recovered_at", after).where("value = 'failed'").select(
+        "dag_id", "task_id", F.col("first").alias("first_failed"), F.col("last").alias("last_failed"),
+        F.col("n").alias("n_failed"), "recovered_at",
+    )

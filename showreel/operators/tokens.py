@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showreel.functions.tokens import n_tokens, n_words, split_tokens
-from showreel.operators.ranking import check_count, top_k
+from showreel.operators.ranking import check_count, top_k, top_k_per_group
 
 
 def explode_tokens(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -131,3 +131,19 @@ def frequent_words(
 def per_line_tokens(df: DataFrame, key: str = "line_id", value: str = "value") -> DataFrame:
     """Token count of every line: ``key, n_tokens``."""
     return df.select(key, n_tokens(F.col(value)).alias("n_tokens"))
+
+
+def telling_words(df: DataFrame, k: int, group: str = "file_name", value: str = "value") -> DataFrame:
+    """The ``k`` words that best tell each group from the others: ``group, rank, token, n, score``.
+
+    The score is the word's occurrences in the group times the logarithm of how many
+    times rarer than the groups are those that hold it, rounded to six decimals; ties
+    go by the word.  Words are counted by group before anything else moves.
+    """
+    counts = explode_words(df, value, [group]).groupBy(group, "token").agg(F.count("*").alias("n"))
+    holding = counts.groupBy("token").agg(F.count("*").alias("_holding"))
+    groups = F.broadcast(df.agg(F.count_distinct(group).alias("_groups")))  # one row
+    score = F.round(F.col("n") * F.log(F.col("_groups") / F.col("_holding")), 6)
+    scored = counts.join(holding, "token").crossJoin(groups).select(group, "token", "n", score.alias("score"))
+    best = top_k_per_group(scored, [group], [F.col("score").desc(), F.col("token").asc()], k)
+    return best.select(group, "rank", "token", "n", "score")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showreel.operators.runs import (
     daily_outcomes,
+    dashboard,
     duration_percentiles,
     host_failures,
+    incidents,
     latest_states,
     retry_summary,
     status_events,
@@ -48,6 +50,16 @@ def run_duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return duration_percentiles(read_table(spark, tables, "task_runs"))
 
 
+def workflow_dashboard(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of each workflow by outcome, and the task states of its last run."""
+    return dashboard(read_table(spark, tables, "task_runs"))
+
+
+def failure_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Outages of each task, from the first failed run to the recovery, for one alert each."""
+    return incidents(read_table(spark, tables, "task_runs"))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 RUN_STATUS_EVENTS_SQL = """
@@ -104,3 +116,44 @@ SELECT hostname, CAST(start_ts AS DATE) AS run_date,
 FROM task_runs WHERE hostname IS NOT NULL AND start_ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+_CURRENT = """
+current AS (
+  SELECT dag_id, task_id, logical_ts, state FROM task_runs
+  QUALIFY row_number() OVER (PARTITION BY dag_id, task_id, logical_ts ORDER BY try_number DESC,
+    CASE WHEN state = 'queued' THEN 1 WHEN state = 'running' THEN 2
+         WHEN state IN ('up_for_retry', 'success', 'failed', 'skipped', 'upstream_failed') THEN 3 ELSE 0 END DESC,
+    logged_at DESC, run_id DESC) = 1
+)
+"""
+
+WORKFLOW_DASHBOARD_SQL = f"""
+WITH {_CURRENT}, outcomes AS (
+  SELECT dag_id, logical_ts, bool_or(coalesce(state IN ('failed', 'upstream_failed'), false)) AS bad,
+         bool_and(coalesce(state IN ('success', 'skipped'), false)) AS good
+  FROM current GROUP BY ALL
+), counts AS (
+  SELECT dag_id, count(*) FILTER (good) AS runs_success, count(*) FILTER (bad) AS runs_failed,
+         count(*) FILTER (NOT good AND NOT bad) AS runs_running, max(logical_ts) AS last_run
+  FROM outcomes GROUP BY dag_id
+)
+SELECT c.*, count(*) FILTER (state = 'queued') AS last_queued, count(*) FILTER (state = 'running') AS last_running,
+  count(*) FILTER (state = 'up_for_retry') AS last_up_for_retry, count(*) FILTER (state = 'success') AS last_success,
+  count(*) FILTER (state = 'failed') AS last_failed, count(*) FILTER (state = 'skipped') AS last_skipped,
+  count(*) FILTER (state = 'upstream_failed') AS last_upstream_failed,
+  count(*) FILTER (coalesce(state NOT IN ('queued', 'running', 'up_for_retry', 'success', 'failed', 'skipped', 'upstream_failed'), true)) AS last_other
+FROM counts c JOIN current t ON t.dag_id = c.dag_id AND t.logical_ts = c.last_run
+GROUP BY ALL
+"""
+
+FAILURE_INCIDENTS_SQL = f"""
+WITH {_CURRENT}, ended AS (
+  SELECT *, count(*) FILTER (state = 'success') OVER (PARTITION BY dag_id, task_id ORDER BY logical_ts) AS successes
+  FROM current WHERE state IN ('failed', 'success')
+), recoveries AS (SELECT * FROM ended WHERE state = 'success')
+SELECT e.dag_id, e.task_id, min(e.logical_ts) AS first_failed, max(e.logical_ts) AS last_failed, count(*) AS n_failed,
+       any_value(r.logical_ts) AS recovered_at
+FROM ended e LEFT JOIN recoveries r
+  ON r.dag_id = e.dag_id AND r.task_id = e.task_id AND r.successes = e.successes + 1
+WHERE e.state = 'failed' GROUP BY e.dag_id, e.task_id, e.successes
+"""

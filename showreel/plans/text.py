@@ -86,6 +86,11 @@ def most_frequent_words(spark: SparkSession, tables: str, k: int = 20) -> DataFr
     return tok.top_tokens(_corpus(spark, tables), k, "value")
 
 
+def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each file from the others."""
+    return tok.telling_words(_corpus(spark, tables), k)
+
+
 def distinct_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Exact number of distinct words."""
     return tok.distinct_words(_corpus(spark, tables), "value", "n_distinct")
@@ -178,3 +183,16 @@ FROM (SELECT line_id, file_name, line_no, CAST(len(string_split(value, ' ')) AS
       FROM corpus_lines)
 ORDER BY n_tokens DESC, line_id LIMIT 10
 """
+
+FILE_KEYWORDS_SQL = """
+WITH counts AS (
+  SELECT file_name, token, count(*) AS n
+  FROM (SELECT file_name, unnest(string_split(value, ' ')) AS token FROM corpus_lines) WHERE token <> '' GROUP BY ALL
+), scored AS (
+  SELECT file_name, token, n,
+         round(n * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY token)), 6) AS score
+  FROM counts
+)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, token) AS INT) AS rank, token, n, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -20,6 +20,10 @@ CASES = [
     (catalogs.catalog_b_preview, catalogs.CATALOG_B_PREVIEW_SQL),
     (comparison.catalog_overlap, comparison.CATALOG_OVERLAP_SQL),
     (comparison.genre_ratings, comparison.GENRE_RATINGS_SQL),
+    (comparison.catalog_near_matches, comparison.CATALOG_NEAR_MATCHES_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    (runs.workflow_dashboard, runs.WORKFLOW_DASHBOARD_SQL),
+    (runs.failure_incidents, runs.FAILURE_INCIDENTS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_nonempty, text.WORD_COUNT_NONEMPTY_SQL),
     (text.word_count_per_file, text.WORD_COUNT_PER_FILE_SQL),

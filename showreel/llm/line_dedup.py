@@ -2,7 +2,7 @@
 
 The lines of a text are cut into pieces where a rolling hash over line hashes falls
 below a bound that rises with the line's words: a line of some words nearly always
-is a piece of its own, short lines join others.  Cuts depend on the lines at the cut alone, so a
+ends a piece, short lines join others.  Cuts depend on the lines at the cut alone, so a
 passage is cut alike wherever it stands.  Two neighbouring pieces, or one long piece,
 form a chunk.  Chunks whose hash occurs again anywhere are compared byte for byte with
 the first occurrence, and runs of repeated lines with enough words are removed.
@@ -20,41 +20,24 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 from showreel.plans.tables import read_table
 from showreel.session import shared_root
 
-#: Words with which a line is always parted from the short lines before it, and ends its piece.
+#: Words with which a line always ends its piece.
 _SURE_CUT_WORDS = 8
 
 
-def pieces(lines: list[str]) -> Iterator[tuple[int, int, int]]:
-    """(first line, line after the last, words) of each piece of a text; blank lines begin and end none."""
-    before, start, stop, words = 0, 0, 0, 0
-    for i, line in enumerate(lines):
-        n = len(line.split())
-        if not n:
-            continue
-        if words and n >= _SURE_CUT_WORDS:
-            yield start, stop, words
-            words = 0
-        if not words:
-            start = i
-        own = xxh64_intdigest(line)
-        rolling = (before * 0x9E3779B97F4A7C15 + own) % 2**64
-        before, stop, words = own, i + 1, words + n
-        if rolling * _SURE_CUT_WORDS < n << 64:
-            yield start, stop, words
-            words = 0
-    if words:
-        yield start, stop, words
-
-
 def chunks(lines: list[str], min_words: int) -> Iterator[tuple[int, int]]:
     """(first line, line after the last) of each chunk of a text."""
-    last = None
-    for start, stop, words in pieces(lines):
-        if last is not None:
-            yield last, stop
-        if words >= min_words:
-            yield start, stop
-        last = start
+    before, start, words, last = 0, 0, 0, None
+    for i, line in enumerate(lines):
+        own, n = xxh64_intdigest(line), len(line.split())
+        words += n
+        rolling = (before * 0x9E3779B97F4A7C15 + own) % 2**64
+        before = own
+        if rolling * _SURE_CUT_WORDS < n << 64 or i == len(lines) - 1:
+            if last is not None:
+                yield last, i + 1
+            if words >= min_words:
+                yield start, i + 1
+            last, start, words = start, i + 1, 0
 
 
 def without_repeats(text: str, repeats: list[dict], min_words: int) -> tuple[str, int]:

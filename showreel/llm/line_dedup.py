@@ -3,9 +3,11 @@
 The lines of a text are cut into pieces where a rolling hash over line hashes falls
 below a bound that rises with the line's words: a line of some words nearly always
 ends a piece, short lines join others.  Cuts depend on the lines at the cut alone, so a
-passage is cut alike wherever it stands.  Two neighbouring pieces, or one long piece,
-form a chunk.  Chunks whose hash occurs again anywhere are compared byte for byte with
-the first occurrence, and runs of repeated lines with enough words are removed.
+passage is cut alike wherever it stands.  A chunk runs from the last line of one piece to
+the end of the next, so it never begins with short lines that stand before a passage; a
+long line or piece is a chunk of its own too.  Chunks whose hash occurs again anywhere are
+joined to runs, runs of enough words are compared with their first occurrence line by
+line, and the lines that are the same go.
 """
 
 from __future__ import annotations
@@ -24,20 +26,52 @@ from showreel.session import shared_root
 _SURE_CUT_WORDS = 8
 
 
-def chunks(lines: list[str], min_words: int) -> Iterator[tuple[int, int]]:
-    """(first line, line after the last) of each chunk of a text."""
-    before, start, words, last = 0, 0, 0, None
+def chunks(lines: list[str], min_words: int) -> Iterator[tuple[int, int, int, int]]:
+    """First line and line after the last of each chunk of a text, and the text's words before each of the two."""
+    before, start, last = 0, 0, None
+    upto = [0]  # words before each line
     for i, line in enumerate(lines):
         own, n = xxh64_intdigest(line), len(line.split())
-        words += n
+        upto.append(upto[-1] + n)
         rolling = (before * 0x9E3779B97F4A7C15 + own) % 2**64
         before = own
         if rolling * _SURE_CUT_WORDS < n << 64 or i == len(lines) - 1:
+            alone = i if n >= min_words else start
             if last is not None:
-                yield last, i + 1
-            if words >= min_words:
-                yield start, i + 1
-            last, start, words = start, i + 1, 0
+                yield last, i + 1, upto[last], upto[i + 1]
+            if upto[i + 1] - upto[alone] >= min_words and alone != last:
+                yield alone, i + 1, upto[alone], upto[i + 1]
+            last, start = i, i + 1
+
+
+def repeated_runs(found: list[dict], min_words: int) -> list[tuple]:
+    """(start, stop, document, start there) of the runs that repeated chunks form, in stretches of ``min_words`` or more.
+
+    Neighbouring chunks form one run where their first occurrences are neighbours as well.
+    """
+    stretches: list[list[dict]] = []
+    stop = -1
+    for chunk in sorted(found, key=lambda c: (c["start"], c["stop"])):
+        if chunk["start"] > stop:
+            stretches.append([])
+        stretches[-1].append(chunk)
+        stop = max(stop, chunk["stop"])
+    runs = []
+    for stretch in stretches:
+        if max(c["words_upto"] for c in stretch) - stretch[0]["words_before"] < min_words:
+            continue
+        open_runs: dict[tuple, list[int]] = {}
+        for c in stretch:
+            source = c["first"]["key"], c["first"]["start"] - c["start"]
+            run = open_runs.get(source)
+            if run and c["start"] <= run[1]:
+                run[1] = max(run[1], c["stop"])
+                continue
+            if run:
+                runs.append((*run, source[0], run[0] + source[1]))
+            open_runs[source] = [c["start"], c["stop"]]
+        runs += [(*run, document, run[0] + apart) for (document, apart), run in open_runs.items()]
+    return runs
 
 
 def without_repeats(text: str, repeats: list[dict], min_words: int) -> tuple[str, int]:
@@ -45,8 +79,9 @@ def without_repeats(text: str, repeats: list[dict], min_words: int) -> tuple[str
     lines = text.split("\n")
     repeated = [False] * len(lines)
     for r in repeats:
-        if "\n".join(lines[r["start"] : r["stop"]]) == r["original"]:
-            repeated[r["start"] : r["stop"]] = [True] * (r["stop"] - r["start"])
+        for i, original in enumerate(r["original"].split("\n"), r["start"]):
+            if i < len(lines) and lines[i] == original:
+                repeated[i] = True
     kept, run = [], []
     for line, again in [*zip(lines, repeated), (None, False)]:
         if again:
@@ -78,34 +113,43 @@ def drop_repeated_passages(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [], [], [], []
+            found = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
                 lines = (value.as_py() or "").split("\n")
-                for start, stop in chunks(lines, min_words):
-                    for column, x in zip(found, (i, start, stop, xxh3_128_digest("\n".join(lines[start:stop])))):
+                for chunk in chunks(lines, min_words):
+                    for column, x in zip(found, (i, *chunk, xxh3_128_digest("\n".join(lines[chunk[0] : chunk[1]])))):
                         column.append(x)
-            at, starts, stops, hashes = found
+            at, *places, hashes = found
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(hashes, pa.binary())],
-                ["key", "start", "stop", "chunk"],
+                [batch.column(0).take(pa.array(at, pa.int64())), *(pa.array(x, pa.int32()) for x in places), pa.array(hashes, pa.binary())],
+                ["key", "start", "stop", "words_before", "words_upto", "chunk"],
             )
 
-    cuts = rows.mapInArrow(cut, f"key {kind}, start int, stop int, chunk binary")
-    place = F.struct("key", "start", "stop")
+    cuts = rows.mapInArrow(cut, f"key {kind}, start int, stop int, words_before int, words_upto int, chunk binary")
+    place = F.struct("key", "start")
     # Checkpointed, so that Spark can split the join rows of a very frequent chunk.
     again = cuts.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n").checkpoint()
-    firsts = again.groupBy(F.col("first.key").alias("key")).agg(F.collect_list(F.struct("chunk", "first.start", "first.stop")).alias("at"))
-    marks, line = _unused(docs, "marks"), F.split(F.col(text), "\n", -1)
-    # Both joins take the documents by key, so that Spark moves them once where all their columns are needed.
-    originals = (
-        keyed.join(firsts.select(F.col("key").alias(marks), "at"), F.col(key) == F.col(marks))
-        .select(line.alias("lines"), F.explode("at").alias("at"))
-        .select("at.chunk", F.array_join(F.slice("lines", F.col("at.start") + 1, F.col("at.stop") - F.col("at.start")), "\n").alias("original"))
+    joined = F.udf(lambda found: repeated_runs(found, min_words), f"array<struct<start int, stop int, first {kind}, first_start int>>")
+    runs = (
+        cuts.join(again, "chunk").filter(place != F.col("first"))
+        .groupBy("key").agg(F.collect_list(F.struct("start", "stop", "words_before", "words_upto", "first")).alias("found"))
+        .select("key", F.explode(joined("found")).alias("run"))
+        .select("key", "run.start", "run.first", "run.first_start", (F.col("run.first_start") + F.col("run.stop") - F.col("run.start")).alias("first_stop"))
+        .checkpoint()
     )
+    # Each first occurrence is taken from its document once, however many runs repeat it.
+    wanted = runs.groupBy("first").agg(F.collect_set(F.struct("first_start", "first_stop")).alias("at"))
+
+    @F.udf("array<struct<first_start int, first_stop int, original string>>")
+    def taken(value: str | None, at: list[dict]):
+        lines = (value or "").split("\n")
+        return [(*a, "\n".join(lines[a[0] : a[1]])) for a in at]
+
+    originals = rows.join(wanted, F.col("key") == F.col("first")).select("first", F.explode(taken("text", "at")).alias("o")).select("first", "o.*")
+    marks = _unused(docs, "marks")
     repeats = (
-        cuts.join(again, "chunk").filter(place != F.col("first")).select("chunk", "key", "start", "stop")
-        .join(originals, "chunk")
-        .groupBy("key").agg(F.collect_list(F.struct("start", "stop", "original")).alias(marks))
+        runs.join(originals, ["first", "first_start", "first_stop"])
+        .groupBy("key").agg(F.collect_list(F.struct("start", "original")).alias(marks))
         .withColumnRenamed("key", f"{marks}_key")
     )
     cleaned = F.udf(lambda t, r: without_repeats(t, r, min_words) if t and r else (t, 0), "text string, removed long")

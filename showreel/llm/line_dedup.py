@@ -137,16 +137,21 @@ def drop_repeated_passages(
         .select("key", "run.start", "run.first", "run.first_start", (F.col("run.first_start") + F.col("run.stop") - F.col("run.start")).alias("first_stop"))
         .checkpoint()
     )
+    marks = _unused(docs, "marks")
     # Each first occurrence is taken from its document once, however many runs repeat it.
-    wanted = runs.groupBy("first").agg(F.collect_set(F.struct("first_start", "first_stop")).alias("at"))
+    wanted = runs.groupBy(F.col("first").alias(f"{marks}_key")).agg(F.collect_set(F.struct("first_start", "first_stop")).alias(marks))
 
     @F.udf("array<struct<first_start int, first_stop int, original string>>")
     def taken(value: str | None, at: list[dict]):
         lines = (value or "").split("\n")
         return [(*a, "\n".join(lines[a[0] : a[1]])) for a in at]
 
-    originals = rows.join(wanted, F.col("key") == F.col("first")).select("first", F.explode(taken("text", "at")).alias("o")).select("first", "o.*")
-    marks = _unused(docs, "marks")
+    # Both joins take the documents by key, so that Spark moves them once where all their columns are needed.
+    originals = (
+        keyed.join(wanted, F.col(key) == F.col(f"{marks}_key"))
+        .select(F.col(f"{marks}_key").alias("first"), F.explode(taken(F.col(text), F.col(marks))).alias("original"))
+        .select("first", "original.*")
+    )
     repeats = (
         runs.join(originals, ["first", "first_start", "first_stop"])
         .groupBy("key").agg(F.collect_list(F.struct("start", "original")).alias(marks))

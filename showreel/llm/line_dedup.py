@@ -3,7 +3,8 @@
 The lines of a text are cut into pieces where a rolling hash over line hashes falls
 below a bound that rises with the line's words: a line of some words nearly always
 ends a piece, short lines join others.  Cuts depend on the lines at the cut alone, so a
-passage is cut alike wherever it stands.  A chunk runs from the last line of one piece to
+passage is cut alike wherever it stands.  A line that repeats the one before also ends a
+piece, and so does one that fills it, lest a few short lines said over and over are never cut.  A chunk runs from the last line of one piece to
 the end of the next, so it never begins with short lines that stand before a passage; a
 long line or piece is a chunk of its own too.  Chunks whose hash occurs again anywhere are
 joined to runs, runs of enough words are compared with their first occurrence line by
@@ -34,8 +35,9 @@ def chunks(lines: list[str], min_words: int) -> Iterator[tuple[int, int, int, in
         own, n = xxh64_intdigest(line), len(line.split())
         upto.append(upto[-1] + n)
         rolling = (before * 0x9E3779B97F4A7C15 + own) % 2**64
+        endless = n > 0 and (own == before or upto[-1] - upto[start] >= min_words)
         before = own
-        if rolling * _SURE_CUT_WORDS < n << 64 or i == len(lines) - 1:
+        if rolling * _SURE_CUT_WORDS < n << 64 or endless or i == len(lines) - 1:
             alone = i if n >= min_words else start
             if last is not None:
                 yield last, i + 1, upto[last], upto[i + 1]

@@ -36,12 +36,14 @@ _WINDOW, _STEP = 20, 10
 _SENTENCE_WORDS = 4
 #: Log-odds between the classes from which a word is telling.
 _TELLING_ODDS = 3.0
-#: Share of the toxic texts that must hold it; fewer could be copies of one text.
-_TELLING_SHARE = 0.03
+#: Different toxic texts that must hold it, however many there are, so that insults of rare languages count too.
+_TELLING_TEXTS = 5
 #: Letters of a word's beginning, which inflected and compound forms share.
 _BEGINNING = 5
 #: Clean sentences that are trained on at most.
 _CLEAN_SENTENCES = 40_000
+#: Fits after the first one, in which the worst sentence of each clean text counts as much as all others.
+_HARDER_FITS = 3
 
 
 #: By code point: 1 to 26 for a letter, with or without an accent, 27 for "{" and 0 for other signs.
@@ -168,15 +170,17 @@ def _telling(units: np.ndarray, text_of: np.ndarray, toxic: np.ndarray, n: int)
     """Which units occur nearly only in toxic texts, how well they tell, and in how many clean texts they are."""
     unit, text = np.unique(np.stack([units, text_of]), axis=1)  # each unit once a text
     bad, good = np.bincount(unit, toxic[text], n), np.bincount(unit, ~toxic[text], n)
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    return (odds >= _TELLING_ODDS) & (bad >= max(2, _TELLING_SHARE * toxic.sum())), odds * np.sqrt(bad), good
+    all_bad, all_good = np.bincount(~toxic[np.unique(text_of)], minlength=2)
+    odds = np.log((bad + 0.5) / (all_bad + 1)) - np.log((good + 0.5) / (all_good + 1))
+    return (odds >= _TELLING_ODDS) & (bad >= _TELLING_TEXTS), odds * np.sqrt(bad), good
 
 
 def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> ToxicityModel:
     """A model from texts and their labels (0 or 1).
 
     Every sentence of a clean text is an example of the clean class; of a toxic text, those
-    sentences are examples that hold a word found nearly only in toxic texts.  Without both classes the score is the share of toxic texts.
+    sentences are examples that hold a word found nearly only in toxic texts.  Further fits
+    weigh the worst sentence of each clean text.  Without both classes the score is the share of toxic texts.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
@@ -187,8 +191,10 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> Toxicit
     usable = np.array([sum(c.isalpha() for c in w) >= _LETTERS for w in seen.words])
     starts: dict[str, int] = {}
     start_of = np.array([starts.setdefault(w[:_BEGINNING], len(starts)) for w in seen.words])
-    telling_words, word_worth, in_clean = _telling(seen.order, text_of, toxic, len(seen.words))
-    telling_starts, start_worth, _ = _telling(start_of[seen.order], text_of, toxic, len(starts))
+    firsts: dict[tuple[str, bool], int] = {}
+    copy_of = np.array([firsts.setdefault(x, i) for i, x in enumerate(zip(texts, toxic.tolist()))])[text_of]  # copies count once
+    telling_words, word_worth, in_clean = _telling(seen.order, copy_of, toxic, len(seen.words))
+    telling_starts, start_worth, _ = _telling(start_of[seen.order], copy_of, toxic, len(starts))
     marks = usable & (telling_words | telling_starts[start_of])
     # Landmarks: the most telling words, one for each beginning, and the words most frequent in clean texts.
     worth = np.where(usable, np.maximum(word_worth, start_worth[start_of]), -np.inf)
@@ -226,6 +232,12 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> Toxicit
     sentences = np.add.reduceat(features[words], np.cumsum(sizes) - sizes)
     y = np.where(positive[rows], 1.0, -1.0)
     machine = _linear_machine(sentences, y, np.where(y > 0, 1 / (y > 0).sum(), 1 / (y < 0).sum()))
+    for _ in range(_HARDER_FITS):  # a text scores as its worst sentence, so those of clean texts must be told apart
+        by_score = np.lexsort((-(sentences @ machine[:-1]), of_text[rows]))
+        worst = by_score[np.unique(of_text[rows][by_score], return_index=True)[1]]
+        hard = (y > 0) | np.isin(np.arange(len(y)), worst)
+        weight = np.where(y > 0, 1 / (y > 0).sum(), np.where(hard, 0.5 / max(1, (hard & (y < 0)).sum()), 0) + 0.5 / (y < 0).sum())
+        machine = _linear_machine(sentences, y, weight)
     table = np.zeros(28**_LETTERS, np.float32)
     table[known] = (landmarks @ (whitened @ machine[:-1]))[1:]
     model = ToxicityModel(table, 1.0, 0.0)

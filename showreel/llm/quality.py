@@ -2,10 +2,11 @@
 
 Each rule compares one measure of a text with a cutoff.  For every language, rule and cutoff
 of a fixed grid, the good labelled documents that it would reject are counted, and an exact
-binomial test asks whether the true share could still exceed the allowed one.  The
-strictest cutoff that passes is used; the tests' error is divided by their number, so all
-chosen cutoffs hold together.  Where labels are too few to prove any cutoff, a rule rejects
-nothing.  Everything is built from Spark's own expressions.
+binomial test asks whether the true share could still exceed the allowed one.  A rule's
+cutoffs are tested from the laxest on, up to the first that fails, and the last one that
+passes is used.  In such a fixed order each test may use the rule's whole error, so it is divided by
+rules and languages only, and all chosen cutoffs hold together.  Where labels are too few
+to prove any cutoff, a rule rejects nothing.  Everything is built from Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -115,7 +116,8 @@ def proven_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float
     tried = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), (F.col(r) > c).cast("long").alias("hit")) for r, cuts in RULES.items() for c in cuts))
     counts = good.select("stratum", F.explode(tried).alias("t")).groupBy("stratum", "t.rule", "t.cutoff").agg(F.count("*").alias("n"), F.sum("t.hit").alias("hits"))
     strata = F.broadcast(measured.agg(F.countDistinct("stratum").alias("strata")))  # one row
-    each = error / sum(map(len, RULES.values())) / F.col("strata")
+    # A stricter cutoff never has fewer hits, so those that pass are the ones before the first failure.
+    each = error / len(RULES) / F.col("strata")
     passed = counts.crossJoin(strata).filter(chance_of_at_most(F.col("hits"), F.col("n"), most_rejected) <= each)
     strictest = passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
     return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("most"))

@@ -6,10 +6,16 @@ import re
 from html import unescape
 from typing import NamedTuple
 
+#: Comments, scripts and styles, which run to the end of the page where nothing ends them.
+_NO_MARKUP = r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+#: Elements whose content is no text of the page.
+_HIDDEN = r"(noscript|template|svg|iframe|select|textarea|button)(?=[\s/>])"
+_HIDDEN_TAG = re.compile(rf"{_NO_MARKUP}|<(/?){_HIDDEN}([^>]*)>", re.S | re.I)
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"{_NO_MARKUP}"
+    rf"|<{_HIDDEN}(?:{_ATTRIBUTES}|[^>]*)>"
+    rf"|<(/?)([a-z][\w:-]*)({_ATTRIBUTES})>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -37,10 +43,27 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"<{tag}>", *words)
 
 
+def _hidden_ends(html: str) -> dict[int, int]:
+    """Where hidden elements end, by where they start; those without an end tag of their own are left out."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {}
+    for m in _HIDDEN_TAG.finditer(html):
+        name = (m[3] or "").lower()
+        if not name:
+            continue
+        if not m[2]:
+            if name != "svg" or not m[4].endswith("/"):
+                started.setdefault(name, []).append(m.start())
+        elif started.get(name):
+            ends[started[name].pop()] = m.end()
+    return ends
+
+
 def text_blocks(html: str | None) -> list[Block]:
     """Text between block elements in page order: references decoded, white space made one space, empty ones left out.
 
-    Scripts, styles, form controls and comments are no text.  Tags that are never closed or opened are tolerated.
+    Scripts, styles, form controls and comments are no text.  Tags that are never closed or opened are tolerated:
+    of a form control or image without an end, only the tag is left out.
     """
     html = html or ""
     blocks: list[Block] = []
@@ -63,13 +86,14 @@ def text_blocks(html: str | None) -> list[Block]:
                 del stack[i:]
                 return
 
-    for m in _TOKEN.finditer(html):
+    hidden_ends = _hidden_ends(html)
+    while m := _TOKEN.search(html, at):
         if m.start() > at:
             parts.append(html[at : m.start()])
             if any(tag == "a" for tag, _ in stack[-3:]):
                 links += m.start() - at
-        at = m.end()
-        tag = (m[3] or "").lower()
+        at = hidden_ends.get(m.start(), m.end()) if m[2] else m.end()
+        tag = (m[4] or "").lower()
         if not tag:
             continue
         if tag == "br":
@@ -77,15 +101,15 @@ def text_blocks(html: str | None) -> list[Block]:
             continue
         if tag not in _INLINE:
             close_block()
-        if m[2]:
+        if m[3]:
             leave(tag)
             continue
         if tag in _ENDS_PARAGRAPH:
             leave("p")
         elif tag in _ENDS_ITSELF and stack and stack[-1][0] == tag:
             stack.pop()
-        if tag not in _VOID and not m[4].endswith("/"):
-            stack.append((tag, _names(tag, m[4])))
+        if tag not in _VOID and not m[5].endswith("/"):
+            stack.append((tag, _names(tag, m[5])))
     parts.append(html[at:])
     close_block()
     return blocks

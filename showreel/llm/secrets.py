@@ -11,6 +11,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,9 @@ KINDS = ("assign", "access", "hex", "random")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
 _HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-#: UUIDs, numbers with separators, and words joined to a name, with a number at the end at most.
-_IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d_/+=-]+|[A-Za-z]+([/_+=-]+[A-Za-z]+)*[/_+=-]*\d{0,6}")
+#: UUIDs and numbers with separators.  Words and names need no exemption: they have many characters per token.
+_IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d_/+=-]+")
+_ALPHABET = ascii_lowercase * 2
 #: How the vocabulary's makers split text before encoding.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,7 +47,7 @@ def _encoding(path: str):
 
 def is_random(run: str, vocabulary: str, chars_per_token: float) -> bool:
     """Whether a run of characters is no known kind of digest or identifier and has few characters per token."""
-    if _HEX_ONLY.fullmatch(run) and len(run) in _DIGEST_LENGTHS or _IDENTIFIER.fullmatch(run):
+    if _HEX_ONLY.fullmatch(run) and len(run) in _DIGEST_LENGTHS or _IDENTIFIER.fullmatch(run) or run.lower() in _ALPHABET:
         return False
     return len(run) < chars_per_token * len(_encoding(vocabulary).encode_ordinary(run))
 

@@ -207,7 +207,7 @@ _FACTOR = ["key", "copy", "start", "n", "source", "source_start"]
 def copied_factors(numbered: DataFrame, window_words: int, frequent: np.ndarray) -> DataFrame:
     """Factors of all documents: ``key``, ``copy``, ``start`` (word), ``n`` (windows), ``source``, ``source_start``.
 
-    Takes columns ``key``, ``copy`` and ``text``, sorted by the first two within each task.
+    Takes columns ``key``, ``copy`` and ``whole_text``, sorted by the first two within each task.
     """
     kind = numbered.schema["key"].dataType.simpleString()
     sent = numbered.sparkSession.sparkContext.broadcast(frequent)
@@ -215,7 +215,7 @@ def copied_factors(numbered: DataFrame, window_words: int, frequent: np.ndarray)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             copies = batch.column("copy").to_numpy()
-            for i, texts in slices(batch.column("text")):
+            for i, texts in slices(batch.column("whole_text")):
                 own = slice(i, i + len(texts))
                 yield from _stretches(batch.column("key")[own], copies[own], texts, window_words, sent.value)
 
@@ -229,7 +229,7 @@ def copied_factors(numbered: DataFrame, window_words: int, frequent: np.ndarray)
                 index = index or _Block(open_.column("key").type)
                 yield index.factors(open_)
 
-    cuts = numbered.select("key", "copy", "text").mapInArrow(
+    cuts = numbered.select("key", "copy", "whole_text").mapInArrow(
         cut, f"block int, key {kind}, copy int, start int, prints binary, n int, source {kind}, source_start int"
     )
     blocks = cuts.repartition("block").sortWithinPartitions("block", "key", "copy", "start")
@@ -275,21 +275,21 @@ def drop_copied_spans(
     a higher share of all phrases than ``frequent_share`` is no anchor where it can be avoided.
     """
     shared_root(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("whole_text"))
     kind = rows.schema["key"].dataType.simpleString()
     named = rows.filter(F.col("key").isNotNull())
-    frequent = frequent_phrases(named.select("text"), window_words, frequent_share)
-    # The texts move once, by key; the parse and the removal both read them from there.
-    numbered = named.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("text")))
+    frequent = frequent_phrases(named.select("whole_text"), window_words, frequent_share)
+    # The texts move once, by key; the parse and the removal both read them from there.  An alias that renames nothing would keep Spark from seeing that.
+    numbered = named.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("whole_text")))
     factors = copied_factors(numbered, window_words, frequent)
     of_key = factors.groupBy("key").agg(F.collect_list(F.struct(*_FACTOR[1:])).alias("factors"))
-    joined = numbered.join(of_key, "key", "left").select("key", "text", "copy", "factors")
-    unnamed = rows.filter(F.col("key").isNull()).select("key", "text", F.lit(1).alias("copy"), F.lit(None).cast(joined.schema["factors"].dataType).alias("factors"))
+    joined = numbered.join(of_key, "key", "left").select("key", "whole_text", "copy", "factors")
+    unnamed = rows.filter(F.col("key").isNull()).select("key", "whole_text", F.lit(1).alias("copy"), F.lit(None).cast(joined.schema["factors"].dataType).alias("factors"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             span = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("source", batch.schema.types[0]), ("source_start", pa.int32())])
-            for i, texts in slices(batch.column("text")):
+            for i, texts in slices(batch.column("whole_text")):
                 own = batch.slice(i, len(texts))
                 spans = [_spans(f or [], c, window_words) for f, c in zip(own.column("factors").to_pylist(), own.column("copy").to_pylist())]
                 n_words, n_removed, left = zip(*(_without(t or "", s) for t, s in zip(texts.to_pylist(), spans)))

@@ -142,7 +142,7 @@ def _stretches(keys: pa.Array, copies: np.ndarray, texts: pa.Array, window_words
     copied = follows & np.concatenate([[False], (np.diff(source) == 1) & (np.diff(doc[source]) == 0)])
     begin, n = _starts(~copied, len(at))
     begin, n = begin[again[begin]], n[again[begin]]
-    yield _places(hashes[begin].astype(np.uint32).view(np.int32), keys, copies, doc[begin], start[begin], None, n, doc[source[begin]], start[source[begin]])
+    yield _places(np.zeros(len(begin), np.int32), keys, copies, doc[begin], start[begin], None, n, doc[source[begin]], start[source[begin]])
 
     begin, n = _starts(~(follows & np.concatenate([[False], np.diff(anchors) == 0])) | (at % _LONGEST_STRETCH == 0), len(at))
     begin, n = begin[~again[begin]], n[~again[begin]]
@@ -232,7 +232,9 @@ def copied_factors(numbered: DataFrame, window_words: int, frequent: np.ndarray)
     cuts = numbered.select("key", "copy", "whole_text").mapInArrow(
         cut, f"block int, key {kind}, copy int, start int, prints binary, n int, source {kind}, source_start int"
     )
-    blocks = cuts.repartition("block").sortWithinPartitions("block", "key", "copy", "start")
+    # Factors that are found already need no block; they are spread by their place.
+    spread = F.when(F.col("prints").isNull(), F.hash("key", "start")).otherwise(F.col("block"))
+    blocks = cuts.withColumn("block", spread).repartition("block").sortWithinPartitions("block", "key", "copy", "start")
     return blocks.mapInArrow(parse, f"key {kind}, copy int, start int, n int, source {kind}, source_start int")
 
 

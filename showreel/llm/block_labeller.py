@@ -27,10 +27,12 @@ def _bucket(word: str, size: int) -> int:
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), _SIZE), np.float32)
+    path, buckets = (), []
     for i, block in enumerate(blocks):
         words = block.text.split()
-        for name in set(block.path):
-            out[i, _bucket(name, _PATH)] = 1
+        if block.path is not path:  # neighbours mostly share it
+            path, buckets = block.path, [_bucket(name, _PATH) for name in set(block.path)]
+        out[i, buckets] = 1
         counts = np.bincount([_bucket(w, _WORDS) for w in words], minlength=_WORDS)
         out[i, _PATH : _PATH + _WORDS] = counts / max(1, np.sqrt((counts**2).sum()))
         ends = sum(block.text.count(c) for c in ".!?")

@@ -39,8 +39,8 @@ def main_by_name(block: Block) -> bool | None:
 def training_page(main: Sequence[str], others: Sequence[str], rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """A page around the given main texts: labelled blocks in one of many usual layouts, with other texts around them."""
     root = ("<html>", "<body>", *(["<div>", "page"] if rng.random() < 0.4 else []))
-    holder = str(rng.choice(_ARTICLE[:1] * 4 + _ARTICLE))
-    inner = (*root, *([holder] if holder[0] == "<" else ["<div>", holder]))
+    holder = str(rng.choice(_ARTICLE[:1] * 4 + _ARTICLE + [""] * 4))  # some pages have no name for it
+    inner = (*root, *([holder] if holder[:1] == "<" else ["<div>", holder] if holder else ["<div>"]))
 
     def around(kind: str, outside: tuple[str, ...]) -> list[Block]:
         name = str(rng.choice(_AROUND[kind]))
@@ -70,13 +70,15 @@ def training_page(main: Sequence[str], others: Sequence[str], rng: np.random.Gen
     return [b for b, _ in blocks], np.array([y for _, y in blocks], np.float32)
 
 
-def fit_labeller(pages: DataFrame, html: str = "html", most_pages: int = 400, layouts: int = 2) -> BlockLabeller:
-    """Train on at most ``most_pages`` pages, chosen by a hash of their content.
+def fit_labeller(
+    pages: DataFrame, html: str = "html", most_pages: int = 400, most_chars: int = 200_000, most_blocks: int = 60, layouts: int = 2
+) -> BlockLabeller:
+    """Train on at most ``most_pages`` pages of up to ``most_chars`` characters, chosen by a hash of their content.
 
-    Blocks are labelled where plain element names tell what they are.  Each page's main texts
-    are also set in ``layouts`` further layouts, so that the labeller learns more than the sample's own.
+    Blocks are labelled where plain element names tell what they are.  The first ``most_blocks`` main texts of
+    each page are also set in ``layouts`` further layouts, so that the labeller learns more than the sample's own.
     """
-    hashed = pages.select(F.xxhash64(html).alias("hash"), F.col(html).alias("html")).filter("html is not null")
+    hashed = pages.select(F.xxhash64(html).alias("hash"), F.col(html).alias("html")).filter(F.length("html") <= most_chars)
     # Only hashes are ordered, and copies count once, so that no more than the sample reaches the driver.
     last = hashed.select("hash").distinct().orderBy("hash").limit(most_pages).agg(F.max("hash")).first()[0]
     rows = hashed.filter(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("html")).orderBy("hash").select("min(html)").collect()
@@ -90,7 +92,7 @@ def fit_labeller(pages: DataFrame, html: str = "html", most_pages: int = 400, la
             y.append(np.array([main for _, main in blocks], np.float32))
         main = [b.text for b, is_main in blocks if is_main] or [others[rng.integers(len(others))]]
         for _ in range(layouts):
-            made, labels = training_page(main[:60], others, rng)
+            made, labels = training_page(main[:most_blocks], others, rng)
             x.append(block_vectors(made))
             y.append(labels)
     labeller = BlockLabeller()

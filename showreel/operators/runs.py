@@ -220,3 +220,30 @@ def incidents(runs: DataFrame) -> DataFrame:
         "dag_id", "task_id", F.col("first").alias("first_failed"), F.col("last").alias("last_failed"),
         F.col("n").alias("n_failed"), "recovered_at",
     )
+
+
+def peak_load(runs: DataFrame) -> DataFrame:
+    """The most attempts that each worker ran at once, and the first moment of that many.
+
+    An attempt runs from its earliest start up to its latest end, in which moment it no longer
+    runs; those without both, in that order, and records without a worker are left out.  Every start adds
+    one and every end takes one away.  The changes are summed up by worker and day first, and the
+    days then follow each other, so a worker that ran a third of all attempts is spread over tasks.
+    """
+    attempts = runs.where("hostname is not null").groupBy("hostname", *INSTANCE_KEY, "try_number").agg(
+        F.min("start_ts").alias("start"), F.max("end_ts").alias("end")
+    ).where(F.col("end") > F.col("start"))
+    change = F.explode(F.array(*(F.struct(F.col(t).alias("at"), F.lit(n).alias("n"), F.lit(max(n, 0)).alias("starts")) for t, n in (("start", 1), ("end", -1)))))
+    changes = attempts.select("hostname", change.alias("c")).groupBy("hostname", "c.at").agg(F.sum("c.n").alias("n"), F.sum("c.starts").alias("starts"))
+    by_day = Window.partitionBy("hostname", "day").orderBy("at")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    running = changes.withColumn("day", F.to_date("at")).withColumn("running", F.sum("n").over(by_day))
+    # The largest load, and the earliest moment among equal ones.
+    best = F.max(F.struct("running", (-F.timestamp_diff("MICROSECOND", epoch, F.col("at"))).alias("before_at")))
+    days = running.groupBy("hostname", "day").agg(F.sum("n").alias("n"), F.sum("starts").alias("starts"), best.alias("best"))
+    earlier = F.coalesce(F.sum("n").over(Window.partitionBy("hostname").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    peaks = days.withColumn("peak", F.struct((F.col("best.running") + earlier).alias("n"), F.col("best.before_at").alias("before_at")))
+    return peaks.groupBy("hostname").agg(F.sum("starts").alias("n_attempts"), F.max("peak").alias("peak")).select(
+        "hostname", "n_attempts", F.col("peak.n").alias("peak"),
+        F.timestamp_add("MICROSECOND", -F.col("peak.before_at"), epoch).alias("peak_at"),
+    )

@@ -11,6 +11,7 @@ from showreel.operators.runs import (
     host_failures,
     incidents,
     latest_states,
+    peak_load,
     retry_summary,
     status_events,
 )
@@ -60,6 +61,11 @@ def failure_incidents(spark: SparkSession, tables: str) -> DataFrame:
     return incidents(read_table(spark, tables, "task_runs"))
 
 
+def host_peak_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The most attempts that each worker ran at once, and when, to plan the number of workers."""
+    return peak_load(read_table(spark, tables, "task_runs"))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 RUN_STATUS_EVENTS_SQL = """
@@ -157,3 +163,16 @@ FROM ended e LEFT JOIN recoveries r
   ON r.dag_id = e.dag_id AND r.task_id = e.task_id AND r.successes = e.successes + 1
 WHERE e.state = 'failed' GROUP BY e.dag_id, e.task_id, e.successes
 """
+
+HOST_PEAK_LOAD_SQL = """
+WITH attempts AS (
+  SELECT hostname, dag_id, task_id, logical_ts, try_number, min(start_ts) AS s, max(end_ts) AS e
+  FROM task_runs WHERE hostname IS NOT NULL GROUP BY ALL HAVING max(end_ts) > min(start_ts)
+), loads AS (
+  SELECT m.hostname, m.s AS t, count(*) AS n
+  FROM (SELECT DISTINCT hostname, s FROM attempts) m JOIN attempts a ON a.hostname = m.hostname AND a.s <= m.s AND a.e > m.s
+  GROUP BY ALL
+), counts AS (SELECT hostname, count(*) AS n_attempts FROM attempts GROUP BY hostname)
+SELECT l.hostname, n_attempts, n AS peak, min(t) AS peak_at FROM loads l JOIN counts USING (hostname)
+WHERE n = (SELECT max(n) FROM loads o WHERE o.hostname = l.hostname) GROUP BY ALL
+"""

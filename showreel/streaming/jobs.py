@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,6 +197,35 @@ def latest_month_versions(table: DataFrame) -> DataFrame:
     return table.where(newest)
 
 
+def merge_months(
+    new: DataFrame, table_path: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a batch's rows into a table partitioned by month of ``logical_ts`` and by version.
+
+    ``combine`` makes one row of the old and new rows of a key.  Only the months that the batch touches
+    are read, in their newest version, and written, as version ``batch_id``.
+    """
+    month = F.date_format("logical_ts", "yyyy-MM")
+    cols, spark = new.columns, new.sparkSession
+    rows = new.withColumn("logical_month", month)
+    # Distinct months of one batch: bounded by the calendar span it covers.
+    touched = [r.logical_month for r in rows.select("logical_month").distinct().collect()]
+    if not touched:
+        return
+    current = read_if_exists(spark, table_path)
+    if current is not None:
+        current = current.where(F.col("logical_month").isin(touched) & (F.col("v") < batch_id))
+        rows = rows.unionByName(latest_month_versions(current).select(*cols, "logical_month"))
+    merged = combine(rows).withColumn("logical_month", month)
+    (
+        merged.select(*cols, "logical_month", F.lit(batch_id).alias("v"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("logical_month", "v")
+        .parquet(table_path)
+    )
+
+
 def start_state_upsert(
     runs: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -211,29 +240,9 @@ def start_state_upsert(
     was and its replay writes the same version again.  "Latest" is a maximum,
     so arrival order never matters.
     """
-    spark = runs.sparkSession
-    cols = list(STATE_COLUMNS)
-    month = F.date_format("logical_ts", "yyyy-MM")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*cols).withColumn("logical_month", month)
-        # Distinct months of one batch: bounded by the calendar span it covers.
-        touched = [r.logical_month for r in new.select("logical_month").distinct().collect()]
-        if not touched:
-            return
-        rows = new
-        current = read_if_exists(spark, table_path)
-        if current is not None:
-            current = current.where(F.col("logical_month").isin(touched) & (F.col("v") < batch_id))
-            rows = new.unionByName(latest_month_versions(current).select(*cols, "logical_month"))
-        merged = latest_states(rows).withColumn("logical_month", month)
-        (
-            merged.select(*cols, "logical_month", F.lit(batch_id).alias("v"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("logical_month", "v")
-            .parquet(table_path)
-        )
+        merge_months(batch.select(*STATE_COLUMNS), table_path, batch_id, latest_states)
 
     return _start(runs.writeStream.foreachBatch(merge), checkpoint, trigger)
 

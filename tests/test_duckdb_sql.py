@@ -21,9 +21,11 @@ CASES = [
     (comparison.catalog_overlap, comparison.CATALOG_OVERLAP_SQL),
     (comparison.genre_ratings, comparison.GENRE_RATINGS_SQL),
     (comparison.catalog_near_matches, comparison.CATALOG_NEAR_MATCHES_SQL),
+    (comparison.catalog_same_shows, comparison.CATALOG_SAME_SHOWS_SQL),
     (text.file_keywords, text.FILE_KEYWORDS_SQL),
     (runs.workflow_dashboard, runs.WORKFLOW_DASHBOARD_SQL),
     (runs.failure_incidents, runs.FAILURE_INCIDENTS_SQL),
+    (runs.host_peak_load, runs.HOST_PEAK_LOAD_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_nonempty, text.WORD_COUNT_NONEMPTY_SQL),
     (text.word_count_per_file, text.WORD_COUNT_PER_FILE_SQL),

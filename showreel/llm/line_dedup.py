@@ -7,8 +7,9 @@ passage is cut alike wherever it stands.  A line that repeats the one before als
 piece, and so does one that fills it, lest a few short lines said over and over are never cut.  A chunk runs from the last line of one piece to
 the end of the next, so it never begins with short lines that stand before a passage; a
 long line or piece is a chunk of its own too.  Chunks whose hash occurs again anywhere are
-joined to runs, runs of enough words are compared with their first occurrence line by
-line, and the lines that are the same go.
+joined to runs.  A passage may begin and end between cuts, so runs of far fewer words than asked are
+followed up: each is compared with its first occurrence line by line, and beyond its ends as long
+as the lines agree.  What then has enough words goes.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from showreel.session import shared_root
 
 #: Words with which a line always ends its piece.
 _SURE_CUT_WORDS = 8
+#: Runs of repeated chunks are followed up from this part of the words asked for.
+_LEAST_RUN = 5
 
 
 def chunks(lines: list[str], min_words: int) -> Iterator[tuple[int, int, int, int]]:
@@ -46,8 +49,8 @@ def chunks(lines: list[str], min_words: int) -> Iterator[tuple[int, int, int, in
             last, start = i, i + 1
 
 
-def repeated_runs(found: list[dict], min_words: int) -> list[tuple]:
-    """(start, stop, document, start there) of the runs that repeated chunks form, in stretches of ``min_words`` or more.
+def repeated_runs(found: list[dict], least_words: int) -> list[tuple]:
+    """(start, stop, document, start there) of the runs that repeated chunks form, in stretches of ``least_words`` or more.
 
     Neighbouring chunks form one run where their first occurrences are neighbours as well.
     """
@@ -60,7 +63,7 @@ def repeated_runs(found: list[dict], min_words: int) -> list[tuple]:
         stop = max(stop, chunk["stop"])
     runs = []
     for stretch in stretches:
-        if max(c["words_upto"] for c in stretch) - stretch[0]["words_before"] < min_words:
+        if max(c["words_upto"] for c in stretch) - stretch[0]["words_before"] < least_words:
             continue
         open_runs: dict[tuple, list[int]] = {}
         for c in stretch:
@@ -76,13 +79,33 @@ def repeated_runs(found: list[dict], min_words: int) -> list[tuple]:
     return runs
 
 
+def with_surroundings(lines: list[str], start: int, stop: int, min_words: int) -> tuple[int, str]:
+    """Lines ``start`` to ``stop`` with as many before and after them as hold ``min_words`` words, and the number of those before."""
+    first, last = start, stop
+    words = 0
+    while first > 0 and words < min_words:
+        first -= 1
+        words += len(lines[first].split())
+    words = 0
+    while last < len(lines) and words < min_words:
+        words += len(lines[last].split())
+        last += 1
+    return start - first, "\n".join(lines[first:last])
+
+
 def without_repeats(text: str, repeats: list[dict], min_words: int) -> tuple[str, int]:
     """The text without runs of repeated lines of ``min_words`` or more, and the number of lines removed."""
     lines = text.split("\n")
     repeated = [False] * len(lines)
     for r in repeats:
-        for i, original in enumerate(r["original"].split("\n"), r["start"]):
-            if i < len(lines) and lines[i] == original:
+        original, start, stop = r["original"].split("\n"), r["start"], r["stop"]
+        shift = start - r["lead"]  # from a line of the original to one of this text
+        for i in range(start, min(stop, len(lines))):
+            repeated[i] |= i - shift < len(original) and lines[i] == original[i - shift]
+        for way in (range(start - 1, max(shift, 0) - 1, -1), range(stop, min(shift + len(original), len(lines)))):
+            for i in way:
+                if lines[i] != original[i - shift]:
+                    break
                 repeated[i] = True
     kept, run = [], []
     for line, again in [*zip(lines, repeated), (None, False)]:
@@ -131,22 +154,22 @@ def drop_repeated_passages(
     place = F.struct("key", "start")
     # Checkpointed, so that Spark can split the join rows of a very frequent chunk.
     again = cuts.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n").checkpoint()
-    joined = F.udf(lambda found: repeated_runs(found, min_words), f"array<struct<start int, stop int, first {kind}, first_start int>>")
+    joined = F.udf(lambda found: repeated_runs(found, min_words // _LEAST_RUN), f"array<struct<start int, stop int, first {kind}, first_start int>>")
     runs = (
         cuts.join(again, "chunk").filter(place != F.col("first"))
         .groupBy("key").agg(F.collect_list(F.struct("start", "stop", "words_before", "words_upto", "first")).alias("found"))
         .select("key", F.explode(joined("found")).alias("run"))
-        .select("key", "run.start", "run.first", "run.first_start", (F.col("run.first_start") + F.col("run.stop") - F.col("run.start")).alias("first_stop"))
+        .select("key", "run.start", "run.stop", "run.first", "run.first_start", (F.col("run.first_start") + F.col("run.stop") - F.col("run.start")).alias("first_stop"))
         .checkpoint()
     )
     marks = _unused(docs, "marks")
     # Each first occurrence is taken from its document once, however many runs repeat it.
     wanted = runs.groupBy(F.col("first").alias(f"{marks}_key")).agg(F.collect_set(F.struct("first_start", "first_stop")).alias(marks))
 
-    @F.udf("array<struct<first_start int, first_stop int, original string>>")
+    @F.udf("array<struct<first_start int, first_stop int, lead int, original string>>")
     def taken(value: str | None, at: list[dict]):
         lines = (value or "").split("\n")
-        return [(*a, "\n".join(lines[a[0] : a[1]])) for a in at]
+        return [(*a, *with_surroundings(lines, *a, min_words)) for a in at]
 
     # Both joins take the documents by key, so that Spark moves them once where all their columns are needed.
     originals = (
@@ -156,7 +179,7 @@ def drop_repeated_passages(
     )
     repeats = (
         runs.join(originals, ["first", "first_start", "first_stop"])
-        .groupBy("key").agg(F.collect_list(F.struct("start", "original")).alias(marks))
+        .groupBy("key").agg(F.collect_list(F.struct("start", "stop", "lead", "original")).alias(marks))
         .withColumnRenamed("key", f"{marks}_key")
     )
     cleaned = F.udf(lambda t, r: without_repeats(t, r, min_words) if t and r else (t, 0), "text string, removed long")

@@ -1,11 +1,11 @@
 """Toxicity scores by a support vector machine over a subsequence string kernel.
 
 The kernel compares words by the letter sequences they share, gaps allowed at a discount,
-so an insult with letters inserted or parted still resembles itself.  A sentence is
-the sum of its words.  Nyström landmarks, words that tell the classes apart and common ones,
-turn the kernel into a few features, on which a linear machine is trained.  Its weights then
-fold into one table from letter sequence to weight, so scoring a word is a table lookup
-for each of its subsequences, whatever the number of landmarks.
+so an insult with letters inserted or parted still resembles itself.  A power of that
+likeness keeps words apart that share a few sequences by chance.  A sentence is the sum of its words.
+Nyström landmarks, words that tell the classes apart and common ones, turn the kernel into
+a few features, on which a linear machine is trained.  Letters of all scripts count: those of
+other scripts than Latin are mapped to as many codes, each to the same one always.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,8 @@ from showreel.plans.tables import read_table
 
 #: Letters in a subsequence, the widest span of one, and the discount of each letter skipped.
 _LETTERS, _WIDEST, _GAP = 4, 9, 0.5
+#: Power of the likeness of two words.
+_POWER = 3
 #: Signs that may stand around a word.
 _MARKS = ".,!?;:$%&*#|\"'()"
 #: Longer words are seen through windows that overlap by more than the widest span.
@@ -40,15 +41,21 @@ _TELLING_ODDS = 3.0
 _TELLING_TEXTS = 5
 #: Letters of a word's beginning, which inflected and compound forms share.
 _BEGINNING = 5
-#: Clean sentences that are trained on at most.
-_CLEAN_SENTENCES = 40_000
+#: Sentences of a text, the worst ones, by which it is judged: toxic texts insult more than once.
+_WORST = 3
 #: Fits after the first one, in which the worst sentence of each clean text counts as much as all others.
 _HARDER_FITS = 3
 
 
-#: By code point: 1 to 26 for a letter, with or without an accent, 27 for "{" and 0 for other signs.
-_CODES = np.array([ord(normalize("NFD", chr(i))[0]) - 96 for i in range(0x250)])
-_CODES[(_CODES < 1) | (_CODES > 27)] = 0
+def _code(letter: str) -> int:
+    """1 to 26 for a letter of any script, whatever its case, 27 for "{" and 0 for other signs."""
+    small = letter.lower()[0]
+    if "a" <= small <= "{":
+        return ord(small) - 96
+    return ord(small) * 7 % 26 + 1 if letter.isalpha() else 0
+
+
+_CODES = np.array([_code(chr(i)) for i in range(0x10000)])
 
 
 @lru_cache(maxsize=None)
@@ -77,7 +84,7 @@ def _coded(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         if length < _LETTERS:
             continue
         letters = np.frombuffer("".join(parts).encode("utf-32-le"), "<u4").reshape(-1, length)
-        letters = np.where(letters < len(_CODES), _CODES[np.minimum(letters, len(_CODES) - 1)], 0)
+        letters = np.where(letters < len(_CODES), _CODES[np.minimum(letters, len(_CODES) - 1)], letters % 26 + 1)
         where, weight = _subsequences(length)
         for i in range(0, len(parts), 4096):
             chosen = letters[i : i + 4096][:, where]
@@ -120,25 +127,28 @@ class Words:
 
 
 class ToxicityModel:
-    """Weights by letter sequence, the bias, and the scale that turns a decision into a probability."""
+    """Landmarks by letter sequence, their weights, and the scale that turns a decision into a probability."""
 
-    def __init__(self, table: np.ndarray, slope: float, shift: float):
-        self.table, self.slope, self.shift = table, slope, shift
+    def __init__(self, columns: np.ndarray, landmarks: np.ndarray, weights: np.ndarray, slope: np.ndarray, shift: float):
+        self.columns, self.landmarks, self.weights, self.slope, self.shift = columns, landmarks, weights, slope, shift
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        scores = np.zeros(len(words))
-        for at, codes, weight in _coded(words):
-            np.add.at(scores, at, self.table[codes] @ weight)
-        return scores
+        return _kernel(words, self.landmarks, self.columns) @ self.weights
 
     def decisions(self, texts: pa.Array) -> np.ndarray:
-        """The largest sentence score of each text."""
+        """The largest sentence scores of each text, in falling order and zeros where it has no more, and the mean of all its scores."""
         seen = Words(texts)
         sums = np.add.reduceat(self.word_scores(seen.words)[seen.order], seen.sentences)
-        return np.maximum.reduceat(sums, np.searchsorted(seen.sentences, seen.texts))
+        text = np.searchsorted(seen.texts, seen.sentences, side="right") - 1
+        order = np.lexsort((-sums, text))
+        place = np.arange(len(order)) - np.searchsorted(text, text)  # text numbers are sorted
+        worst, top = np.zeros((len(seen.texts), _WORST + 1)), place < _WORST
+        worst[text[top], place[top]] = sums[order][top]
+        worst[:, -1] = np.bincount(text, sums, len(worst)) / np.bincount(text, minlength=len(worst))
+        return worst
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(self.slope * self.decisions(texts) + self.shift)
+        return _sigmoid(self.decisions(texts) @ self.slope + self.shift)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -149,9 +159,14 @@ def _kernel(words: list[str], landmarks: np.ndarray, columns: np.ndarray) -> np.
     """The kernel of each word with each landmark; ``columns`` maps sequences to rows of ``landmarks``."""
     out = np.zeros((len(words), landmarks.shape[1]), np.float32)
     for at, codes, weight in _coded(words):
-        row, k = np.nonzero(columns[codes])
-        np.add.at(out, at[row], landmarks[columns[codes[row, k]]] * weight[k, None])
-    return out
+        known = columns[codes]
+        row, k = np.nonzero(known)
+        if not len(row):
+            continue
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        sums = np.add.reduceat(landmarks[known[row, k]] * weight[k, None], first)
+        np.maximum.at(out, at[row[first]], sums)  # a long word is as like a landmark as its likest part
+    return out**_POWER
 
 
 def _linear_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 300) -> np.ndarray:
@@ -175,20 +190,21 @@ def _telling(units: np.ndarray, text_of: np.ndarray, toxic: np.ndarray, n: int)
     return (odds >= _TELLING_ODDS) & (bad >= _TELLING_TEXTS), odds * np.sqrt(bad), good
 
 
-def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> ToxicityModel:
+def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64, most_clean: int = 40_000) -> ToxicityModel:
     """A model from texts and their labels (0 or 1).
 
-    Every sentence of a clean text is an example of the clean class; of a toxic text, those
+    Every sentence of a clean text is an example of the clean class, or ``most_clean`` of them, evenly
+    spread over all texts, where there are more; of a toxic text, those
     sentences are examples that hold a word found nearly only in toxic texts.  Further fits
     weigh the worst sentence of each clean text.  Without both classes the score is the share of toxic texts.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.999)
-        return ToxicityModel(np.zeros(28**_LETTERS, np.float32), 1.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(28**_LETTERS, np.int32), np.zeros((1, 1), np.float32), np.zeros(1), np.zeros(_WORST + 1), float(np.log(share / (1 - share))))
     seen = Words(pa.array(texts))
     text_of = np.searchsorted(seen.texts, np.arange(len(seen.order)), side="right") - 1
-    usable = np.array([sum(c.isalpha() for c in w) >= _LETTERS for w in seen.words])
+    usable = np.array([sum(c.isalpha() for c in w) >= _LETTERS - 2 for w in seen.words])  # both ends of a word count too
     starts: dict[str, int] = {}
     start_of = np.array([starts.setdefault(w[:_BEGINNING], len(starts)) for w in seen.words])
     firsts: dict[tuple[str, bool], int] = {}
@@ -216,7 +232,7 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> Toxicit
     for (c, i), v in sequences.items():
         landmarks[columns[c], i] = v
 
-    values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(np.float64) ** _POWER)
     kept = values > 1e-4 * values.max()
     whitened = vectors[:, kept] / np.sqrt(values[kept])
     of_text = text_of[seen.sentences]
@@ -224,7 +240,7 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> Toxicit
     worth = np.logical_or.reduceat(marks[seen.order], seen.sentences)
     positive = toxic[of_text] & (worth | ~worth[toxic[of_text]].any())
     clean = np.flatnonzero(~toxic[of_text])
-    rows = np.concatenate([np.flatnonzero(positive), clean[:: len(clean) // _CLEAN_SENTENCES + 1]])
+    rows = np.concatenate([np.flatnonzero(positive), clean[np.linspace(0, len(clean) - 1, min(len(clean), most_clean)).astype(int)]])
     sizes = np.diff(seen.sentences, append=len(seen.order))[rows]
     words = seen.order[np.repeat(seen.sentences[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
     used, words = np.unique(words, return_inverse=True)
@@ -238,22 +254,20 @@ def train(texts: list[str], toxic: np.ndarray, n_landmarks: int = 64) -> Toxicit
         hard = (y > 0) | np.isin(np.arange(len(y)), worst)
         weight = np.where(y > 0, 1 / (y > 0).sum(), np.where(hard, 0.5 / max(1, (hard & (y < 0)).sum()), 0) + 0.5 / (y < 0).sum())
         machine = _linear_machine(sentences, y, weight)
-    table = np.zeros(28**_LETTERS, np.float32)
-    table[known] = (landmarks @ (whitened @ machine[:-1]))[1:]
-    model = ToxicityModel(table, 1.0, 0.0)
+    model = ToxicityModel(columns, landmarks, whitened @ machine[:-1], np.zeros(_WORST + 1), 0.0)
     model.slope, model.shift = _calibrated(model.decisions(pa.array(texts)), toxic)
     return model
 
 
-def _calibrated(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve through the decisions, by Newton's method."""
-    mean, scale = scores.mean(), scores.std() + 1e-9
-    x = np.stack([(scores - mean) / scale, np.ones(len(scores))], axis=1)
-    w = np.zeros(2)
+def _calibrated(scores: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and shift of a logistic curve through the decisions, by Newton's method."""
+    mean, scale = scores.mean(axis=0), scores.std(axis=0) + 1e-9
+    x = np.hstack([(scores - mean) / scale, np.ones((len(scores), 1))])
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = _sigmoid(x @ w)
-        w += np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + 1e-3 * np.eye(2), x.T @ (toxic - p) - 1e-3 * w)
-    return float(w[0] / scale), float(w[1] - w[0] * mean / scale)
+        w += np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + 1e-3 * np.eye(len(w)), x.T @ (toxic - p) - 1e-3 * w)
+    return w[:-1] / scale, float(w[-1] - (w[:-1] * mean / scale).sum())
 
 
 def held_out(key: str = "doc_id"):
@@ -261,13 +275,17 @@ def held_out(key: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 3000) -> ToxicityModel:
-    """Train on at most ``most_documents`` labelled documents that aren't held out, chosen by a hash of their key."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 3000, most_chars: int = 30_000) -> ToxicityModel:
+    """Train on at most ``most_documents`` labelled documents that aren't held out, chosen by a hash of their key.
+
+    Those of more than ``most_chars`` characters are left out of the training, not of the scoring.
+    """
     chosen = (
         labels.select("doc_id", "toxic").filter("doc_id is not null and toxic is not null").filter(~held_out())
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_documents)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")), "toxic").collect()
+    short = docs.select("doc_id", "text").filter(F.coalesce(F.length("text"), F.lit(0)) <= most_chars)
+    rows = short.join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")), "toxic").collect()
     rows.sort()
     return train([r[1] for r in rows], np.array([r[2] for r in rows], bool))
 

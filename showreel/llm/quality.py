@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs are proven on labelled documents to reject few good ones.
 
-Each rule compares one measure of a text with a cutoff.  For every language, rule and cutoff
-of a fixed grid, the good labelled documents that it would reject are counted, and an exact
-binomial test asks whether the true share could still exceed the allowed one.  A rule's
-cutoffs are tested from the laxest on, up to the first that fails, and the last one that
-passes is used.  In such a fixed order each test may use the rule's whole error, so it is divided by
-rules and languages only, and all chosen cutoffs hold together.  Where labels are too few
-to prove any cutoff, a rule rejects nothing.  Everything is built from Spark's own expressions.
+Each rule compares one measure of a text with a cutoff.  The rules are tightened in a fixed order of steps,
+from no rule at all over the laxest cutoff of every rule to the strictest.  For every language and step, the
+good labelled texts that all rules together would reject are counted, and an exact binomial test asks whether
+their true share could still exceed the allowed one.  A later step never rejects less, so the tests
+of a language stop at the first failure, and each may use the language's whole error; only that is
+divided by the number of languages.  So the limit holds for all rules together, in all languages at once.  Where
+labels are too few to prove any step, the rules reject nothing.  Everything is built from Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -34,6 +34,16 @@ RULES: dict[str, list[float]] = {
 }
 
 
+#: Rules tightened last: good texts repeat words as well, and more of them the longer they are.
+_LAST = ["repeated_word_share", "same_word_share"]
+#: What each step adds: a rule and its next stricter cutoff.
+STEPS = [
+    (rule, cuts[-level])
+    for level in range(1, max(map(len, RULES.values())) + 1)
+    for rule, cuts in RULES.items() if level <= len(cuts) and rule not in _LAST
+] + [(rule, cutoff) for rule in _LAST for cutoff in reversed(RULES[rule])]
+
+
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, also where ``use`` refers to it inside a lambda."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -72,7 +82,7 @@ def measures(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum:
     split = rows.withColumn("words", F.array_remove(F.split("text", f"[{_SPACE}]+", -1), ""))
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(f"[^{_SPACE}]"))
     counted = split.select(
-        "key", "stratum",
+        "key", "stratum", F.xxhash64("text").alias("copy"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -85,7 +95,7 @@ def measures(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum:
     words = F.greatest(F.col("n_words"), F.lit(1))
     repeated_lines = F.col("lines.all") - F.col("lines.distinct")
     return counted.select(
-        "key", "stratum", "n_words", "word_chars", "n_symbols", repeated_lines.cast("long").alias("n_dup_lines"), "n_repeat_words",
+        "key", "stratum", "copy", "n_words", "word_chars", "n_symbols", repeated_lines.cast("long").alias("n_dup_lines"), "n_repeat_words",
         (F.col("n_symbols") / words).alias("symbols_per_word"),
         (F.col("exclamations") / words).alias("exclamations_per_word"),
         (F.col("capitals") / F.greatest("word_chars", F.lit(1))).alias("capital_share"),
@@ -108,19 +118,21 @@ def chance_of_at_most(k: Column, n: Column, share: float) -> Column:
 
 
 def proven_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = 0.01, error: float = 0.05) -> DataFrame:
-    """``stratum`` and ``most``, a map from rule to its strictest cutoff that rejects at most a share ``most_rejected`` of good documents.
+    """``stratum`` and ``most``, a map from rule to cutoff; together they reject at most a share ``most_rejected`` of good texts.
 
-    All cutoffs hold together with probability ``1 - error``.  A rule without a proven cutoff is left out.
+    That holds in all strata at once with probability ``1 - error``.  Copies of a text count once.  Strata without a proven
+    step are left out.
     """
-    good = labels.filter("quality = 1").select(F.col("doc_id").alias("key")).distinct().join(measured, "key")
-    tried = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), (F.col(r) > c).cast("long").alias("hit")) for r, cuts in RULES.items() for c in cuts))
-    counts = good.select("stratum", F.explode(tried).alias("t")).groupBy("stratum", "t.rule", "t.cutoff").agg(F.count("*").alias("n"), F.sum("t.hit").alias("hits"))
+    good = labels.filter("quality = 1").select(F.col("doc_id").alias("key")).distinct().join(measured, "key").dropDuplicates(["stratum", "copy"])
+    # The first step that rejects a text; all later ones do as well.
+    first = F.array_min(F.array(*(F.when(F.col(rule) > cutoff, i) for i, (rule, cutoff) in enumerate(STEPS)), F.lit(len(STEPS))))
+    tried = F.explode(F.transform(F.sequence(F.lit(0), F.lit(len(STEPS) - 1)), lambda i: F.struct(i.alias("step"), (F.col("first") <= i).cast("long").alias("hit"))))
+    counts = good.select("stratum", first.alias("first")).select("stratum", tried.alias("t")).groupBy("stratum", "t.step").agg(F.count("*").alias("n"), F.sum("t.hit").alias("hits"))
     strata = F.broadcast(measured.agg(F.countDistinct("stratum").alias("strata")))  # one row
-    # A stricter cutoff never has fewer hits, so those that pass are the ones before the first failure.
-    each = error / len(RULES) / F.col("strata")
-    passed = counts.crossJoin(strata).filter(chance_of_at_most(F.col("hits"), F.col("n"), most_rejected) <= each)
-    strictest = passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("most"))
+    passed = counts.crossJoin(strata).filter(chance_of_at_most(F.col("hits"), F.col("n"), most_rejected) <= error / F.col("strata"))
+    reached = [dict(STEPS[: i + 1]) for i in range(len(STEPS))]
+    maps = F.array(*(F.create_map(*(F.lit(x) for pair in most.items() for x in pair)) for most in reached))
+    return passed.groupBy("stratum").agg(F.max("step").alias("step")).select("stratum", F.get(maps, F.col("step")).alias("most"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:

@@ -10,7 +10,7 @@ from showreel.operators.inspection import describe_schema
 from showreel.plans.tables import read_table
 from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, FeedLayout, header_mismatches
 from showreel.sources.files import read_csv
-from showreel.sources.lines import scan_text
+from showreel.sources.lines import of_session, scan_text
 
 # Plain names for the second layout's spaced and dotted header names.
 FEED_B_PLAIN_NAMES = {
@@ -33,7 +33,7 @@ def files_by_header(spark: SparkSession, root: str, layout: FeedLayout) -> DataF
         F.regexp_replace(first, "\r\\z", "").alias("header")
     )
     path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
-    return headers.select(path.alias("path"), "header", (F.col("header") == layout.header).alias("matches"))
+    return of_session(spark, headers.select(path.alias("path"), "header", (F.col("header") == layout.header).alias("matches")))
 
 
 def scan_feed(spark: SparkSession, root: str, layout: FeedLayout) -> DataFrame:

@@ -13,7 +13,7 @@ from showreel.operators.conform import union_all
 from showreel.operators.runs import emitting, latest_states, to_events
 from showreel.plans.catalogs import SourceSpec
 from showreel.sources.feeds import FeedLayout, validate_lines
-from showreel.sources.lines import number_lines, scan_text
+from showreel.sources.lines import fix_splits, number_lines, scan_text
 from showreel.streaming.versions import latest, publish, read_if_exists
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -83,6 +83,7 @@ def start_feed_load(
     )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        fix_splits(batch.sparkSession)  # the stream's own session
         load = validate_lines(number_lines(batch, root), layout)
         # Two outputs from one batch: read and validate its files once.
         load.checked.persist()

@@ -11,7 +11,7 @@ from showreel.plans.catalogs import CATALOG_A, CATALOG_B
 from showreel.plans.jobs import Stage, extract_top, read_stage, unify
 from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, load_feed, validate_lines
 from showreel.sources.files import read_csv, read_json, read_report_csv, write_csv, write_json
-from showreel.sources.lines import read_numbered_lines
+from showreel.sources.lines import read_numbered_lines, read_text_lines
 
 
 def write(path: str, text: str) -> None:
@@ -217,3 +217,36 @@ def test_numbered_lines_without_broadcast(spark, scratch_dir, monkeypatch):
     assert "first_line" in got.columns
     rows = sorted((r.line_no, r.line, r.first_line) for r in got.collect())
     assert rows == [(i + 1, lines[i], "row 0") for i in range(50)]
+
+
+def test_hidden_files_are_refused_at_any_depth(spark, scratch_dir):
+    # File names made up for the test.
+    for i, (name, refused) in enumerate([
+        ("a/b/c/d/e/f/g/_x.txt", True), (".x.txt", True), ("a/.hidden/x.txt", True), ("a/_SUCCESS", False),
+        (".x.txt.crc", False), ("_temporary/0/x.txt", False), ("a/x.txt", False),
+    ]):
+        root = os.path.join(scratch_dir, str(i))
+        os.makedirs(os.path.dirname(os.path.join(root, name)))
+        for path in (name, "data.txt"):
+            with open(os.path.join(root, path), "w") as f:
+                f.write("one\n")
+        if refused:
+            with pytest.raises(ValueError, match="rename"):
+                read_text_lines(spark, root)
+        else:
+            assert read_text_lines(spark, root).count() == (2 if name == "a/x.txt" else 1)
+
+
+def test_line_numbers_hold_when_the_number_of_tasks_changes(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "x.txt"), "w") as f:
+        f.write("".join(f"line {i}\n" for i in range(1, 20_001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        lines = read_text_lines(spark, scratch_dir)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+        assert lines.where("value != concat('line ', line_index)").count() == 0 and lines.count() == 20_000
+        lines.createOrReplaceTempView("numbered_lines")  # belongs to the caller's session
+        assert spark.table("numbered_lines").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -307,6 +307,18 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "toxicity"
     return rest.mapInArrow(scored, StructType([*rest.schema.fields, StructField(score, DoubleType())]))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose toxicity is below ``limit``."""
+    sent, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(batch.column(column)):
+                yield batch.slice(start, len(texts)).filter(pa.array(sent.value.probabilities(texts) < limit))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity score of every document, with whether it was held out from training."""
     docs = read_table(spark, tables, "documents")

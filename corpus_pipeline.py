@@ -15,15 +15,15 @@ from showreel.llm.line_dedup import drop_repeated_passages
 from showreel.llm.packing import pack_documents
 from showreel.llm.simhash import drop_near_duplicates
 from showreel.llm.token_ids import vocabulary_path
-from showreel.llm.toxicity import fit_toxicity, with_toxicity
+from showreel.llm.toxicity import drop_toxic, fit_toxicity
 from showreel.plans.tables import read_table
 from showreel.session import fresh_dir
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def drop_insults(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a toxicity below one half, by a model of the tables' labels."""
     model = fit_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
-    return with_toxicity(docs, model, "toxicity_score").filter("toxicity_score < 0.5").select(*docs.columns)
+    return drop_toxic(docs, model)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,7 +49,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
+    ("toxicity", drop_insults),
     ("repeated passages", drop_passages),
     ("near duplicates", drop_copies),
     ("benchmark leaks", drop_leaks),

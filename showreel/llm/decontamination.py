@@ -32,7 +32,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 class ItemSearch:
-    """Search of documents for a block of items (id, text)."""
+    """Search of documents for a block of items (id, text) that have at least one shingle each."""
 
     def __init__(self, items: list[tuple], threshold: float, shingle_words: int):
         self.threshold, self.n = threshold, shingle_words
@@ -87,6 +87,20 @@ class ItemSearch:
         return [(item, share) for item, share in shares if share >= self.threshold]
 
 
+class MixedSearch:
+    """Search for items of any length: those of fewer words than a shingle are one shingle of their own length."""
+
+    def __init__(self, items: list[tuple], threshold: float, shingle_words: int):
+        by_length: dict[int, list[tuple]] = defaultdict(list)
+        for item, text in items:
+            by_length[min(len(words_of(text)), shingle_words)].append((item, text))
+        self.searches = [ItemSearch(some, threshold, n) for n, some in sorted(by_length.items(), reverse=True) if n]
+
+    def contained(self, text: str | None) -> list[tuple]:
+        """(item, share of its shingles in the text) of every item that the text contains."""
+        return [hit for search in self.searches for hit in search.contained(text)]
+
+
 def _searches(items: DataFrame, item_key: str, text: str, threshold: float, shingle_words: int, block_chars: int) -> Iterator:
     """The items in blocks of bounded size, each small enough to be sent to every task."""
     block, size = [], 0
@@ -94,9 +108,9 @@ def _searches(items: DataFrame, item_key: str, text: str, threshold: float, shin
         block.append((row["item"], row["text"]))
         size += len(row["text"] or "")
         if size >= block_chars:
-            yield ItemSearch(block, threshold, shingle_words)
+            yield MixedSearch(block, threshold, shingle_words)
             block, size = [], 0
-    yield ItemSearch(block, threshold, shingle_words)
+    yield MixedSearch(block, threshold, shingle_words)
 
 
 def contained_items(
@@ -106,8 +120,8 @@ def contained_items(
     """Pairs of a document and a test item with at least ``threshold`` of the item's shingles in the document.
 
     Columns: the document's key, the item's key, ``containment``.  Texts are compared by
-    their lower-cased words.  Items of fewer than ``shingle_words`` words, empty or null ones match
-    nothing; a null or empty document contains nothing.  Rows that repeat a key are searched each.
+    their lower-cased words.  Items of fewer than ``shingle_words`` words are
+    contained where all their words follow each other; empty or null ones match nothing; a null or empty document contains nothing.  Rows that repeat a key are searched each.
     The items are the query set: the documents are read once for each block of ``block_chars`` characters of items.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

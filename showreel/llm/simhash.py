@@ -28,6 +28,8 @@ _BLOCKS = 8
 _LOW_BITS = 0x5555555555555555
 #: Members of a cell up to which all its pairs are compared side by side.
 _SMALL_CELL = 8
+#: Comparisons with all other members of a large cell, after which the rest of it is gridded again.
+_SWEEPS = 64
 #: Shingles whose bits are counted at once.
 _AT_ONCE = 1 << 15
 
@@ -85,12 +87,19 @@ def _near(x: np.ndarray, y: np.ndarray | np.uint64, max_bits: int) -> np.ndarray
 
 
 def _spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect what all near pairs of a large cell connect, fewer than it has members."""
-    left = prints
+    """Links that connect what all near pairs of a large cell connect.
+
+    A group of near copies is soon gathered, as each member found takes its neighbours along.  Where most
+    members are strangers to each other, the rest of the cell is split by a finer grid.
+    """
+    left, sweeps = prints, 0
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
-            x = reached.pop()
+            if sweeps == _SWEEPS and len(left) > _SWEEPS:
+                yield from _finer_links(np.concatenate([np.array(reached, np.uint64), left]), max_bits)
+                return
+            x, sweeps = reached.pop(), sweeps + 1
             near = _near(left, x, max_bits)
             if near.any():
                 found, left = left[near], left[~near]
@@ -98,6 +107,30 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndar
                 yield np.full(len(found), x), found
 
 
+def _finer_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links within a crowded cell, by a grid over half blocks.  Those in which its members are all alike tell nothing."""
+    counts = _unary(prints)
+    differ = int(np.bitwise_or.reduce(counts ^ counts[0]))
+    halves = [0xF << 4 * b for b in range(2 * _BLOCKS) if differ >> 4 * b & 0xF]
+    if len(halves) <= max_bits:  # any two may be near
+        for i in range(1, len(prints)):
+            near = _near(prints[i:], prints[i - 1], max_bits)
+            yield np.full(near.sum(), prints[i - 1]), prints[i:][near]
+        return
+    for kept in combinations(halves, len(halves) - max_bits):
+        cells = counts & np.uint64(sum(kept))
+        order = np.argsort(cells, kind="stable")
+        cells, own = cells[order], prints[order]
+        starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+        sizes = np.diff(starts, append=len(cells))
+        alone = np.repeat(sizes == 1, sizes)
+        cells, own = cells[~alone], own[~alone]
+        for apart in range(1, int(sizes.max())):
+            at = np.flatnonzero(cells[apart:] == cells[:-apart])
+            near = _near(own[at], own[at + apart], max_bits)
+            yield own[at][near], own[at + apart][near]
+
+
 def _cell_links(cells: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links within each run of equal cells."""
     starts = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1))

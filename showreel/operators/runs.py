@@ -247,3 +247,42 @@ def peak_load(runs: DataFrame) -> DataFrame:
         "hostname", "n_attempts", F.col("peak.n").alias("peak"),
         F.timestamp_add("MICROSECOND", -F.col("peak.before_at"), epoch).alias("peak_at"),
     )
+
+
+def shifts(runs: DataFrame) -> DataFrame:
+    """The run from which each task became slower or faster, with its typical duration before and after.
+
+    Successful runs are taken in order of their start.  Of all places to cut them in two, the shift is where the
+    means of the durations' logarithms explain most of the variance; ``explained`` is its share, near zero if nothing changed.
+    Tasks whose runs all took the same time, or with a single run, have no row.  Durations are summed up by month first and the
+    months then follow each other, so a task with a third of all runs is spread over tasks of the job.
+    """
+    keys, month = ["dag_id", "task_id"], ["dag_id", "task_id", "month"]
+    took = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / 1_000_000
+    ended = runs.where((F.col("state") == "success") & (F.col("end_ts") > F.col("start_ts")))
+    timed = ended.select(*keys, F.date_trunc("month", "start_ts").alias("month"), "start_ts", "run_id", F.log(took).alias("x"))
+    # One shuffle serves the removal of copies, the running sums and the sums by month.
+    each = timed.repartition(*month).dropDuplicates([*month, "run_id"])
+    sums = [F.count("*").alias("n"), F.sum("x").alias("s"), F.min("x").alias("low"), F.max("x").alias("high"), F.sum(F.col("x") * F.col("x")).alias("squares")]
+    months = each.groupBy(*month).agg(*sums)
+    task = Window.partitionBy(*keys)
+    earlier = task.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    known = months.select(
+        *month, *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in ("n", "s")),
+        *(F.sum(c).over(task).alias(f"{c}_all") for c in ("n", "s", "squares")),
+        F.min("low").over(task).alias("low"), F.max("high").over(task).alias("high"),
+    ).where("low < high")
+    before = Window.partitionBy(*month).orderBy("start_ts", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = each.select("*", F.count("*").over(before).alias("n"), F.coalesce(F.sum("x").over(before), F.lit(0)).alias("s")).join(known, month)
+    n_1, s_1 = F.col("n") + F.col("n_earlier"), F.col("s") + F.col("s_earlier")
+    n_2, s_2 = F.col("n_all") - n_1, F.col("s_all") - s_1
+    split = placed.where(n_1 > 0).select(
+        *keys, "run_id", n_1.alias("n_1"), n_2.alias("n_2"), (s_1 / n_1).alias("m_1"), (s_2 / n_2).alias("m_2"),
+        (F.col("squares_all") - F.col("s_all") * F.col("s_all") / F.col("n_all")).alias("deviation"),
+    )
+    gain = F.round(F.col("n_1") * F.col("n_2") / (F.col("n_1") + F.col("n_2")) * F.pow(F.col("m_1") - F.col("m_2"), 2), 9)
+    best = F.max(F.struct(gain.alias("gain"), (-F.col("n_1")).alias("earliest"), "run_id", "n_1", "n_2", "m_1", "m_2", "deviation"))
+    return split.groupBy(*keys).agg(best.alias("b")).select(
+        *keys, F.col("b.run_id").alias("shift_run"), F.col("b.n_1").alias("n_before"), F.col("b.n_2").alias("n_after"),
+        F.exp("b.m_1").alias("seconds_before"), F.exp("b.m_2").alias("seconds_after"), (F.col("b.gain") / F.col("b.deviation")).alias("explained"),
+    )

@@ -13,6 +13,7 @@ from showreel.operators.runs import (
     latest_states,
     peak_load,
     retry_summary,
+    shifts,
     status_events,
 )
 from showreel.plans.tables import read_table
@@ -61,6 +62,11 @@ def failure_incidents(spark: SparkSession, tables: str) -> DataFrame:
     return incidents(read_table(spark, tables, "task_runs"))
 
 
+def duration_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """The run from which each task became slower or faster."""
+    return shifts(read_table(spark, tables, "task_runs"))
+
+
 def host_peak_load(spark: SparkSession, tables: str) -> DataFrame:
     """The most attempts that each worker ran at once, and when, to plan the number of workers."""
     return peak_load(read_table(spark, tables, "task_runs"))
@@ -176,3 +182,20 @@ WITH attempts AS (
 SELECT l.hostname, n_attempts, n AS peak, min(t) AS peak_at FROM loads l JOIN counts USING (hostname)
 WHERE n = (SELECT max(n) FROM loads o WHERE o.hostname = l.hostname) GROUP BY ALL
 """
+
+DURATION_SHIFTS_SQL = """
+WITH runs AS (
+  SELECT DISTINCT dag_id, task_id, run_id, start_ts, ln((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000) AS x
+  FROM task_runs WHERE state = 'success' AND end_ts > start_ts
+), placed AS (
+  SELECT *, count(*) OVER t AS n, avg(x) OVER t AS m, var_pop(x) OVER t AS v, min(x) OVER t AS low, max(x) OVER t AS high,
+    count(*) OVER b AS n1, avg(x) OVER b AS m1
+  FROM runs WINDOW t AS (PARTITION BY dag_id, task_id),
+    b AS (PARTITION BY dag_id, task_id ORDER BY start_ts, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), splits AS (
+  SELECT *, n - n1 AS n2, (n * m - n1 * m1) / (n - n1) AS m2, round(n1 * n2 / n * (m1 - m2) ** 2, 9) AS gain
+  FROM placed WHERE n1 > 0 AND low < high
+)
+SELECT dag_id, task_id, run_id AS shift_run, n1 AS n_before, n2 AS n_after, exp(m1) AS seconds_before, exp(m2) AS seconds_after, gain / (n * v) AS explained
+FROM splits QUALIFY row_number() OVER (PARTITION BY dag_id, task_id ORDER BY gain DESC, n1) = 1
+"""

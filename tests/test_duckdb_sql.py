@@ -26,6 +26,7 @@ CASES = [
     (runs.workflow_dashboard, runs.WORKFLOW_DASHBOARD_SQL),
     (runs.failure_incidents, runs.FAILURE_INCIDENTS_SQL),
     (runs.host_peak_load, runs.HOST_PEAK_LOAD_SQL),
+    (runs.duration_shifts, runs.DURATION_SHIFTS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_nonempty, text.WORD_COUNT_NONEMPTY_SQL),
     (text.word_count_per_file, text.WORD_COUNT_PER_FILE_SQL),

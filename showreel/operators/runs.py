@@ -261,7 +261,7 @@ def shifts(runs: DataFrame) -> DataFrame:
     took = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / 1_000_000
     ended = runs.where((F.col("state") == "success") & (F.col("end_ts") > F.col("start_ts")))
     timed = ended.select(*keys, F.date_trunc("month", "start_ts").alias("month"), "start_ts", "run_id", F.log(took).alias("x"))
-    # One shuffle serves the removal of copies, the running sums and the sums by month.
+    # Copies are removed and sums taken within the partitions of this shuffle.
     each = timed.repartition(*month).dropDuplicates([*month, "run_id"])
     sums = [F.count("*").alias("n"), F.sum("x").alias("s"), F.min("x").alias("low"), F.max("x").alias("high"), F.sum(F.col("x") * F.col("x")).alias("squares")]
     months = each.groupBy(*month).agg(*sums)

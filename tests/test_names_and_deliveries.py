@@ -57,6 +57,12 @@ def test_catalog_comparisons_on_a_few_listings(spark, scratch_dir):
     assert genres == {("drama", 2, 1, 7.5), ("crime", 2, 2, 8.25)}
 
 
+def test_spellings_are_not_sent_whole_to_every_task(spark, scratch_dir, capsys):
+    _catalogs(spark, scratch_dir, [("Lamp", 1.0)], [("Lamps", "Drama", "1")])
+    comparison.catalog_near_matches(spark, scratch_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_gaps_between_deliveries(spark, scratch_dir):
     head = "Titles,Year,Rating,IMDB_Rating,Netflix\n"
     files = {

@@ -8,7 +8,7 @@ import random
 import re
 
 from showreel.operators.runs import dashboard, incidents
-from showreel.operators.similarity import similar_names
+from showreel.operators.similarity import _choices, similar_names
 from showreel.plans import comparison, text
 from showreel.plans.deliveries import delivered_shows, delivery_gaps
 
@@ -38,6 +38,22 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert len(found) == len(set(found)) > 40 and set(found) == expected
 
 
+def test_names_meet_only_where_enough_words_are_shared():
+    def met(words, is_left):
+        return {(sizes, *(words[i] for i in places)) for sizes, places in _choices(len(words), 0.75, is_left)}
+
+    shared = ["republic", "lost", "the"]
+    assert met(["brimar", *shared], True).isdisjoint(met(["quavo", *shared], False))
+    assert met(["brimar", *shared], True) & met(shared, False) and met(shared, True) & met(["quavo", *shared], False)
+
+
+def test_long_names_that_share_most_words_are_paired_once(spark):
+    shared = " ".join(f"w{i}" for i in range(40))
+    frames = [spark.createDataFrame([(f"{side}{i} {shared}",) for i in range(20)], "name string") for side in "ab"]
+    found = [tuple(r) for r in similar_names(*frames).collect()]
+    assert len(found) == len(set(found)) == 400 and {r[2] for r in found} == {40 / 42}
+
+
 def _catalogs(spark, folder, a, b):
     spark.createDataFrame([(t, 2000, "7+", s, 1) for t, s in a], A).write.parquet(f"{folder}/catalog_a.parquet")
     rows = [(i, n, 2000, 1, "en", g, s, "7+") for i, (n, g, s) in enumerate(b)]

@@ -250,3 +250,9 @@ def test_line_numbers_hold_when_the_number_of_tasks_changes(spark, scratch_dir):
         assert spark.table("numbered_lines").count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_feed_lines_are_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([("x.csv", 1, "a", "b")], "file_name string, line_no int, line string, first_line string")
+    validate_lines(lines, LAYOUT_A).quarantine.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1

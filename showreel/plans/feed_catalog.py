@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from showreel.operators.series import unbroken_series
 from showreel.session import fresh_dir
-from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, LINE_PATTERN, field_value, split_fields
+from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, LINE_PATTERN, field_value, split_fields, with_parsed
 from showreel.sources.files import read_report_csv, write_csv
 from showreel.sources.lines import read_numbered_lines
 
@@ -26,11 +26,12 @@ def checked_by_header(lines: DataFrame, name: str, score: str) -> DataFrame:
     columns may hold anything.  Of a file that lacks one of them, or names it twice, only
     the header line is returned, with ``rejected`` on.  Empty lines are left out.
     """
-    header = F.transform(split_fields(F.col("first_line")), F.lower)
+    lines = with_parsed(lines, header=F.transform(split_fields(F.col("first_line")), F.lower), fields=split_fields(F.col("line")))
+    header = F.col("header")
     once = [F.size(F.array_remove(header, x.lower())) == F.size(header) - 1 for x in (name, score)]
-    line, fields = F.col("line"), split_fields(F.col("line"))
+    line = F.col("line")
     placed = lines.select(
-        "file_name", "line_no", "line", fields.alias("fields"), F.size(header).alias("columns"),
+        "file_name", "line_no", "line", "fields", F.size(header).alias("columns"),
         (F.col("first_line").rlike(LINE_PATTERN) & once[0] & once[1]).alias("usable"),
         *[(F.array_position(header, x.lower()) - 1).cast("int").alias(f"{kind}_at") for kind, x in (("name", name), ("score", score))],
     )

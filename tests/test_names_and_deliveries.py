@@ -11,6 +11,7 @@ from showreel.operators.runs import dashboard, incidents
 from showreel.operators.similarity import _choices, similar_names
 from showreel.plans import comparison, text
 from showreel.plans.deliveries import delivered_shows, delivery_gaps
+from showreel.plans.feed_catalog import checked_by_header
 
 A = "Titles string, Year int, Rating string, IMDB_Rating double, Netflix int"
 B = "sno bigint, show_name string, release_year int, seasons int, language string, genre string, imdb_score string, age_rating string"
@@ -123,3 +124,9 @@ def test_keywords_tell_files_apart(spark, scratch_dir):
     found = text.file_keywords(spark, scratch_dir).collect()
     best = {r.file_name: r.token for r in found if r["rank"] == 1}
     assert best["a"] == "river" and best["b"] == "lamp"
+
+
+def test_lines_and_headers_of_deliveries_are_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([("x.csv", 1, "a", "b")], "file_name string, line_no int, line string, first_line string")
+    checked_by_header(lines, "Titles", "IMDB_Rating").where("not rejected and reason is null").explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 2

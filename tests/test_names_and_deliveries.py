@@ -9,6 +9,7 @@ import re
 
 from showreel.operators.runs import dashboard, incidents
 from showreel.operators.similarity import _choices, similar_names
+from showreel.operators.tokens import telling_words
 from showreel.plans import comparison, text
 from showreel.plans.deliveries import delivered_shows, delivery_gaps
 from showreel.plans.feed_catalog import checked_by_header
@@ -130,3 +131,8 @@ def test_lines_and_headers_of_deliveries_are_parsed_once(spark, capsys):
     lines = spark.createDataFrame([("x.csv", 1, "a", "b")], "file_name string, line_no int, line string, first_line string")
     checked_by_header(lines, "Titles", "IMDB_Rating").where("not rejected and reason is null").explain()
     assert capsys.readouterr().out.count("regexp_extract_all") == 2
+
+
+def test_lines_are_dealt_into_bounded_parts_before_words_are_counted(spark, capsys):
+    telling_words(spark.createDataFrame([("x", "a b")], "file_name string, value string"), 10).explain()
+    assert "REBALANCE" in capsys.readouterr().out

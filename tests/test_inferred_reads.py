@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from showreel.operators.tokens import frequent_words
 from showreel.plans.feeds import feed_b_plain_names, feed_schema_report, files_by_header, scan_feed
 from showreel.sources.feeds import LAYOUT_A, LAYOUT_B
 from showreel.sources.files import read_json, write_json
+from showreel.sources.lines import read_text_lines
 from showreel.streaming import jobs
 from showreel.streaming.versions import latest, publish
 
@@ -41,6 +43,26 @@ def test_scan_takes_names_and_types_from_files_with_the_right_header(spark, scra
     assert report[:5] == [("a", *t) for t in a.dtypes] and report[5:] == [("b", *t) for t in b.dtypes]
 
 
+@pytest.mark.parametrize("read", [read_text_lines])
+def test_many_small_files_are_read_by_few_tasks(spark, scratch_dir, read):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 40):
+        os.makedirs(f"{scratch_dir}/feeds/a/{i}")
+        with open(f"{scratch_dir}/feeds/a/{i}/x.csv", "w") as f:
+            f.write(f"{LAYOUT_A.header}\nshow {i},2001,7+,8.1,1\n")
+    group = f"read {scratch_dir}"
+    spark.sparkContext.setJobGroup(group, "reads many files")
+    try:
+        assert read(spark, scratch_dir).count() in (most + 40, 2 * (most + 40))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs_run = spark.sparkContext.statusTracker()
+    stages = [s for job in jobs_run.getJobIdsForGroup(group) for s in jobs_run.getJobInfo(job).stageIds]
+    tasks = [found.numTasks for s in stages if (found := jobs_run.getStageInfo(s))]
+    # the empty table that a read is joined to adds a task for each core
+    assert tasks and max(tasks) <= most + spark.sparkContext.defaultParallelism
+
+
 def test_inferred_json_keeps_scores_numeric(spark, scratch_dir):
     df = spark.createDataFrame([("NaN", 8.5, 1), ("7", math.nan, 2), ("x", None, 3)], "name string, score double, n long")
     write_json(df, f"{scratch_dir}/json")

@@ -10,7 +10,7 @@ from showreel.operators.inspection import describe_schema
 from showreel.plans.tables import read_table
 from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, FeedLayout, header_mismatches
 from showreel.sources.files import read_csv
-from showreel.sources.lines import of_session, scan_text
+from showreel.sources.lines import for_many_files, of_session, scan_text
 
 # Plain names for the second layout's spaced and dotted header names.
 FEED_B_PLAIN_NAMES = {
@@ -47,7 +47,7 @@ def scan_feed(spark: SparkSession, root: str, layout: FeedLayout) -> DataFrame:
     paths = [r.path for r in files_by_header(spark, root, layout).where("matches").select("path").collect()]
     if not paths:
         raise ValueError(f"no .csv file under {root}/{layout.folder} starts with the header {layout.header}")
-    return read_csv(spark, sorted(paths))
+    return of_session(spark, read_csv(for_many_files(spark), sorted(paths)))
 
 
 def feed_schema_report(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_scan_takes_names_and_types_from_files_with_the_right_header(spark, scra
     assert report[:5] == [("a", *t) for t in a.dtypes] and report[5:] == [("b", *t) for t in b.dtypes]
 
 
-@pytest.mark.parametrize("read", [read_text_lines])
+@pytest.mark.parametrize("read", [lambda *where: scan_feed(*where, LAYOUT_A), read_text_lines])
 def test_many_small_files_are_read_by_few_tasks(spark, scratch_dir, read):
     most = 4 * spark.sparkContext.defaultParallelism
     for i in range(most + 40):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from showreel.operators.series import unbroken_series
 from showreel.session import fresh_dir
-from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, LINE_PATTERN, field_value, split_fields, with_parsed
+from showreel.sources.feeds import LAYOUT_A, LAYOUT_B, LINE_PATTERN, field_value, raw_fields, split_fields, unquote, with_parsed
 from showreel.sources.files import read_report_csv, write_csv
 from showreel.sources.lines import read_numbered_lines
 
@@ -26,7 +26,7 @@ def checked_by_header(lines: DataFrame, name: str, score: str) -> DataFrame:
     columns may hold anything.  Of a file that lacks one of them, or names it twice, only
     the header line is returned, with ``rejected`` on.  Empty lines are left out.
     """
-    lines = with_parsed(lines, header=F.transform(split_fields(F.col("first_line")), F.lower), fields=split_fields(F.col("line")))
+    lines = with_parsed(lines, header=F.transform(split_fields(F.col("first_line")), F.lower), fields=raw_fields(F.col("line")))
     header = F.col("header")
     once = [F.size(F.array_remove(header, x.lower())) == F.size(header) - 1 for x in (name, score)]
     line = F.col("line")
@@ -35,8 +35,8 @@ def checked_by_header(lines: DataFrame, name: str, score: str) -> DataFrame:
         (F.col("first_line").rlike(LINE_PATTERN) & once[0] & once[1]).alias("usable"),
         *[(F.array_position(header, x.lower()) - 1).cast("int").alias(f"{kind}_at") for kind, x in (("name", name), ("score", score))],
     )
-    _, show = field_value(F.get("fields", F.col("name_at")), "text")
-    is_score, rating = field_value(F.get("fields", F.col("score_at")), "score")
+    _, show = field_value(unquote(F.get("fields", F.col("name_at"))), "text")
+    is_score, rating = field_value(unquote(F.get("fields", F.col("score_at"))), "score")
     reason = (
         F.when(~line.rlike(LINE_PATTERN), "malformed quoting")
         .when(F.size("fields") != F.col("columns"), "not as many fields as the header")

@@ -130,7 +130,9 @@ def test_keywords_tell_files_apart(spark, scratch_dir):
 def test_lines_and_headers_of_deliveries_are_parsed_once(spark, capsys):
     lines = spark.createDataFrame([("x.csv", 1, "a", "b")], "file_name string, line_no int, line string, first_line string")
     checked_by_header(lines, "Titles", "IMDB_Rating").where("not rejected and reason is null").explain()
-    assert capsys.readouterr().out.count("regexp_extract_all") == 2
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all") == 2
+    assert "transform(regexp_extract_all(line" not in plan  # only the fields in use are unquoted
 
 
 def test_lines_are_dealt_into_bounded_parts_before_words_are_counted(spark, capsys):

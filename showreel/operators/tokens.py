Count the words of text lines once when finding file keywords

Symptom: file_keywords wrote 481 MB and read 571 MB of shuffled data for a corpus of 0.06 GB.
Evidence: The plan split and counted all lines twice, once for the words of each file and once for the number
of files that hold a word, and shuffled the counts of both before joining them.
Fix: The files that hold a word are counted with a window over the rows of that word, so the join and the
second count are gone.
Effect: at 1 GB of input CPU 1265 -> 1055 s, shuffle 6.46 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 6289 -> 4761 s, shuffle 39.20 -> 30.97 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 908 -> 839 MB; with hot keys, at 1 GB of input CPU 1131 -> 862 s, shuffle 5.74 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -139,13 +139,14 @@ def telling_words(df: DataFrame, k: int, group: str = "file_name", value: str =
     The score is the word's occurrences in the group times the logarithm of how many
     times rarer than the groups are those that hold it, rounded to six decimals; ties
     go by the word.  Lines are first dealt into parts of limited size, mostly whole groups, since a task
-    holds the counts of all words that it reads; the words are counted there before they move.
+    holds the counts of all words that it reads; the words are counted there before they move.  The groups
+    that hold a word are counted over the rows of that word, which need no second count of the lines.
     """
     lines = df.select(group, value, F.xxhash64(group).alias("_dealt")).hint("rebalance", "_dealt")
     counts = explode_words(lines, value, [group]).groupBy(group, "token").agg(F.count("*").alias("n"))
-    holding = counts.groupBy("token").agg(F.count("*").alias("_holding"))
+    held = counts.withColumn("_holding", F.count("*").over(Window.partitionBy("token")))
     groups = F.broadcast(df.agg(F.count_distinct(group).alias("_groups")))  # one row
     score = F.round(F.col("n") * F.log(F.col("_groups") / F.col("_holding")), 6)
-    scored = counts.join(holding, "token").crossJoin(groups).select(group, "token", "n", score.alias("score"))
+    scored = held.crossJoin(groups).select(group, "token", "n", score.alias("score"))
     best = top_k_per_group(scored, [group], [F.col("score").desc(), F.col("token").asc()], k)
     return best.select(group, "rank", "token", "n", "score")

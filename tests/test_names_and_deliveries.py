@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 import re
+from math import log
 
 from showreel.operators.runs import dashboard, incidents
 from showreel.operators.similarity import _choices, similar_names
@@ -138,3 +139,18 @@ def test_lines_and_headers_of_deliveries_are_parsed_once(spark, capsys):
 def test_lines_are_dealt_into_bounded_parts_before_words_are_counted(spark, capsys):
     telling_words(spark.createDataFrame([("x", "a b")], "file_name string, value string"), 10).explain()
     assert "REBALANCE" in capsys.readouterr().out
+
+
+def test_words_of_lines_are_counted_once(spark, capsys):
+    telling_words(spark.createDataFrame([("x", "a b")], "file_name string, value string"), 10).explain()
+    assert capsys.readouterr().out.count("Generate") == 1
+
+
+def test_telling_words_of_unnamed_files_null_and_repeated_lines(spark):
+    lines = [("x", "a a b"), ("x", "a a b"), ("x", None), ("y", "b  c"), ("y", ""), (None, "b c"), ("z", " ")]
+    found = telling_words(spark.createDataFrame(lines, "file_name string, value string"), 10).collect()
+    tells = round(log(3 / 2), 6)  # an unnamed file holds words, but isn't one of the three that are told apart
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("x", 1, "a", 4, round(4 * log(3), 6)), ("x", 2, "b", 2, 0.0), ("y", 1, "c", 1, tells), ("y", 2, "b", 1, 0.0), (None, 1, "c", 1, tells), (None, 2, "b", 1, 0.0)],
+        key=str,
+    )

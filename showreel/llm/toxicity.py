Sum up the toxicity kernel one landmark after the other

Symptom: op5_toxicity took 1038 Python CPU seconds a GB over 0.10 GB of documents, nearly all of its CPU time.
Evidence: In a profile of scoring, nearly half of the time went into summing a wide table of letter sequences by landmarks,
down columns whose numbers lie far apart in memory.
Fix: The sums of each landmark run over its own neighbouring numbers, in the same order, so scores stay the same to the last bit.
Effect: at 0.6 GB of input CPU 1160 -> 646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 116 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10292 -> 5571 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 235 -> 123 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 347 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -156,15 +156,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _kernel(words: list[str], landmarks: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The kernel of each word with each landmark; ``columns`` maps sequences to rows of ``landmarks``."""
+    """The kernel of each word with each landmark; ``columns`` maps sequences to rows of ``landmarks``.
+
+    Landmarks are summed up one after the other, so that each sum runs over neighbouring numbers in little memory.
+    """
     out = np.zeros((len(words), landmarks.shape[1]), np.float32)
+    by_landmark = np.ascontiguousarray(landmarks.T)
     for at, codes, weight in _coded(words):
         known = columns[codes]
         row, k = np.nonzero(known)
         if not len(row):
             continue
         first = np.flatnonzero(np.diff(row, prepend=-1))
-        sums = np.add.reduceat(landmarks[known[row, k]] * weight[k, None], first)
+        found, weights = known[row, k], weight[k]
+        sums = np.stack([np.add.reduceat(values[found] * weights, first) for values in by_landmark], axis=1)
         np.maximum.at(out, at[row[first]], sums)  # a long word is as like a landmark as its likest part
     return out**_POWER
 

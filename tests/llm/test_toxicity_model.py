@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -59,6 +60,23 @@ def test_kernel_equals_its_definition():
     assert toxicity._kernel(words, landmarks, columns) == pytest.approx(np.array(expected), abs=1e-4)
 
 
+def test_kernel_with_many_landmarks_takes_little_memory():
+    columns = np.arange(28**4, dtype=np.int32) % 3000
+    landmarks = np.random.default_rng(1).random((3000, 64), np.float32)
+    toxicity._kernel(["abcdefghij"], landmarks, columns)
+    tracemalloc.start()
+    toxicity._kernel(["abcdefghij"] * 2000, landmarks, columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
+def test_null_empty_and_repeated_texts():
+    texts, toxic = _texts(*LATIN, 200, 6)
+    scores = toxicity.train(texts, toxic).probabilities(pa.array([None, "", texts[0], "   ", texts[0], "?!"]))
+    assert scores[0] == scores[1] and scores[2] == pytest.approx(scores[4]) and scores[2] > 0.5 > scores.take([0, 3, 5]).max()
+
+
 def test_fitting_on_tables(spark):
     texts, toxic = _texts(*LATIN, 200, 3)
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, "x" * 50_000)], "doc_id long, text string")
